@@ -26,7 +26,7 @@ def wkt_lat(wkt: Column) -> Column:
 
 
 def format_coordinate(x: Column) -> Column:
-    return F.format_number(x, COORDINATE_FORMAT)
+    return F.call_function("format_number", x, F.lit(COORDINATE_FORMAT))
 
 
 def point_to_wkt(pt: Column) -> Column:
