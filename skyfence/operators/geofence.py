@@ -11,16 +11,16 @@ zones near it, and no report is ever shuffled for the geofence.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import BROADCAST_ROW_LIMIT, EARTH_RADIUS_M
+from ..config import EARTH_RADIUS_M
 from ..functions.geo import haversine_m, point
 from ..schemas import INCURSION_COLUMNS
 
 DEFAULT_CELL_DEG = 0.05
+# Largest zone cell table that is collected once and broadcast.
+CELL_BROADCAST_ROW_LIMIT = 500_000
 # Relative and absolute slack, in degrees, so rounding never loses a cell.
 _SLACK_REL = 1e-9
 _SLACK_ABS = 1e-9
@@ -65,15 +65,23 @@ def zone_cells(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFram
 
 
 def _broadcast_checked(df: DataFrame, row_limit: int) -> DataFrame:
-    """Broadcast hint only when the table's row count is proven within the limit."""
-    return F.broadcast(df) if df.count() <= row_limit else df
+    """The zone cell table as a broadcast side when it is proven to hold at most
+    ``row_limit`` rows, otherwise as a distributed (shuffled) side.
+
+    The check takes at most ``row_limit + 1`` rows in one small job; a table within
+    the limit becomes a local relation, so later plans do not rebuild the zone list.
+    """
+    sample = df.limit(row_limit + 1).collect()
+    if len(sample) > row_limit:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(sample, df.schema))
 
 
 def find_incursions(
     locations: DataFrame,
     zones: DataFrame,
     cell_deg: float = DEFAULT_CELL_DEG,
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_row_limit: int = CELL_BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Alerts for every (location, zone) pair with distance strictly below the radius.
 
@@ -129,12 +137,3 @@ def find_incursions(
         )
         .select(*INCURSION_COLUMNS)
     )
-
-
-def cell_count_estimate(radius_m: float, lat: float, cell_deg: float = DEFAULT_CELL_DEG) -> int:
-    """Cells a zone expands into; for sizing ``cell_deg`` against the zone list."""
-    reach = math.degrees(radius_m / EARTH_RADIUS_M)
-    lat_cells = int(2 * reach / cell_deg) + 2
-    cos_lat = math.cos(math.radians(lat))
-    lon_reach = 180.0 if cos_lat <= 0 or reach >= 90 else min(180.0, reach / cos_lat)
-    return lat_cells * (int(2 * lon_reach / cell_deg) + 2)

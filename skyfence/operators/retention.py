@@ -45,24 +45,28 @@ def retention_cutoff(locations: DataFrame, keep: int = KEEP_PER_DRONE) -> DataFr
     )
 
 
-def _with_cutoff(locations: DataFrame, cutoffs: DataFrame, broadcast_row_limit: int) -> DataFrame:
-    if cutoffs.count() <= broadcast_row_limit:
-        cutoffs = F.broadcast(cutoffs)
-    return locations.join(cutoffs, "drone_id", "left")
-
-
 def migrate_locations(
     locations: DataFrame, keep: int = KEEP_PER_DRONE, broadcast_row_limit: int = BROADCAST_ROW_LIMIT
 ) -> tuple[DataFrame, DataFrame]:
     """Split location rows (unique keys) into (hot, archive).
 
     ``hot`` holds each drone's ``keep`` newest rows and ``archive`` every other
-    row; they are disjoint and together equal the input.
+    row; they are disjoint and together equal the input. The ``keep + 1``
+    newest rows per drone are ranked once and cached (at most ``keep + 1`` rows
+    per drone); ``hot`` and the cutoffs both come from them, and the archive
+    joins the input with the cutoffs, broadcast when their count is within
+    ``broadcast_row_limit``.
     """
-    hot = newest_per_drone(locations, keep).select(*LOCATION_COLUMNS)
-    cutoffs = retention_cutoff(locations, keep)
+    top = newest_per_drone(locations, keep + 1).persist()
+    hot = top.where(F.col("_rank") <= keep).select(*LOCATION_COLUMNS)
+    cutoffs = top.where(F.col("_rank") == keep + 1).select(
+        "drone_id", F.col("event_timestamp").alias("cutoff_timestamp")
+    )
+    if cutoffs.count() <= broadcast_row_limit:
+        cutoffs = F.broadcast(cutoffs)
     archive = (
-        _with_cutoff(locations.select(*LOCATION_COLUMNS), cutoffs, broadcast_row_limit)
+        locations.select(*LOCATION_COLUMNS)
+        .join(cutoffs, "drone_id", "inner")
         .where(F.col("event_timestamp") <= F.col("cutoff_timestamp"))
         .select(*LOCATION_COLUMNS)
     )

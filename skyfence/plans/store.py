@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import KEEP_PER_DRONE, SILENCE_TIMEOUT
+from ..config import KEEP_PER_DRONE, SILENCE_TIMEOUT, new_work_path
 from ..operators import deadlines, geofence, reports, retention, zones
 from ..schemas import LOCATION_COLUMNS
-from ..sources import tables
+from ..sources import csv_export, store, tables
 from .sql_fragments import CLASSIFIED_REPORTS_CTE, ZONE_VERSIONS_CTE, incursions_sql, with_ctes
 
 
@@ -61,6 +61,61 @@ def report_locations(
     )
 
 
+def run_report_batch(
+    spark: SparkSession,
+    tables_dir: str,
+    store_dir: str,
+    run_id: str | None = None,
+    keep: int = KEEP_PER_DRONE,
+    timeout: str = SILENCE_TIMEOUT,
+) -> dict[str, str]:
+    """Run the batch report job and write every output; returns the folders written.
+
+    State comes from the newest versions in ``store_dir`` (the initial tables in
+    ``tables_dir`` on the first run). The classified reports are written once
+    to the shared folder, so validation and its key shuffle run once for all
+    outputs and later stages do not depend on their lineage. The hot
+    and deadline tables are written as new versions; alerts, archive and
+    quarantine are insert-only run folders, and the CSV exports are built from
+    the written alerts and archive rather than recomputed.
+    """
+    run_id = run_id or store.new_version_name().split("=", 1)[1]
+    hot_dir = store.latest_version(spark, f"{store_dir}/hot")
+    deadlines_dir = store.latest_version(spark, f"{store_dir}/deadlines")
+    hot = spark.read.parquet(hot_dir) if hot_dir else tables.retained_locations(spark, tables_dir)
+    drones = spark.read.parquet(deadlines_dir) if deadlines_dir else tables.drone_deadlines(spark, tables_dir)
+    zone_set = zones.load_zones(tables.exclusion_zones(spark, tables_dir))
+    raw = tables.position_reports(spark, tables_dir)
+
+    staged = new_work_path(spark, "classified")
+    reports.classify_reports(raw, held_keys=hot).write.parquet(staged)
+    classified = spark.read.parquet(staged)
+    accepted = reports.accepted_locations(classified)
+    store_rows = hot.select(*LOCATION_COLUMNS).withColumn("location_is_stale", F.lit(None).cast("int")).unionByName(
+        accepted
+    )
+    new_hot, archive = retention.migrate_locations(store_rows, keep)
+    out = {
+        "quarantine": store.append_run(reports.rejected_reports(classified), f"{store_dir}/quarantine", run_id),
+        "incursions": store.append_run(
+            geofence.find_incursions(accepted, zone_set), f"{store_dir}/incursions", run_id
+        ),
+        "archive": store.append_run(archive, f"{store_dir}/archive", run_id),
+        "hot": store.write_version(new_hot, f"{store_dir}/hot"),
+        "deadlines": store.write_version(
+            deadlines.upsert_deadlines(drones, accepted, timeout, latest=deadlines.newest_times(hot)),
+            f"{store_dir}/deadlines",
+        ),
+    }
+    out["incursions_csv"] = store.append_run(
+        csv_export.incursion_lines(spark.read.parquet(out["incursions"])), f"{store_dir}/export/incursions", run_id, "text"
+    )
+    out["archive_csv"] = store.append_run(
+        csv_export.location_lines(spark.read.parquet(out["archive"])), f"{store_dir}/export/archive", run_id, "text"
+    )
+    return out
+
+
 def week_batch(spark: SparkSession, tables_dir: str) -> ReportBatch:
     """The week's reports applied to the store as it was when the week began."""
     return report_locations(
