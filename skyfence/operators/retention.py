@@ -46,7 +46,10 @@ def retention_cutoff(locations: DataFrame, keep: int = KEEP_PER_DRONE) -> DataFr
 
 
 def migrate_locations(
-    locations: DataFrame, keep: int = KEEP_PER_DRONE, broadcast_row_limit: int = BROADCAST_ROW_LIMIT
+    locations: DataFrame,
+    keep: int = KEEP_PER_DRONE,
+    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    ranked: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split location rows (unique keys) into (hot, archive).
 
@@ -55,9 +58,10 @@ def migrate_locations(
     newest rows per drone are ranked once and cached (at most ``keep + 1`` rows
     per drone); ``hot`` and the cutoffs both come from them, and the archive
     joins the input with the cutoffs, broadcast when their count is within
-    ``broadcast_row_limit``.
+    ``broadcast_row_limit``. A caller that stages ``newest_per_drone(locations,
+    keep + 1)`` itself (for example as a written table) passes it as ``ranked``.
     """
-    top = newest_per_drone(locations, keep + 1).persist()
+    top = ranked if ranked is not None else newest_per_drone(locations, keep + 1).persist()
     hot = top.where(F.col("_rank") <= keep).select(*LOCATION_COLUMNS)
     cutoffs = top.where(F.col("_rank") == keep + 1).select(
         "drone_id", F.col("event_timestamp").alias("cutoff_timestamp")

@@ -68,51 +68,67 @@ def run_report_batch(
     run_id: str | None = None,
     keep: int = KEEP_PER_DRONE,
     timeout: str = SILENCE_TIMEOUT,
+    raw: DataFrame | None = None,
+    zone_set: DataFrame | None = None,
+    exports: bool = True,
 ) -> dict[str, str]:
     """Run the batch report job and write every output; returns the folders written.
 
     State comes from the newest versions in ``store_dir`` (the initial tables in
-    ``tables_dir`` on the first run). The classified reports are written once
-    to the shared folder, so validation and its key shuffle run once for all
-    outputs and later stages do not depend on their lineage. The hot
-    and deadline tables are written as new versions; alerts, archive and
-    quarantine are insert-only run folders, and the CSV exports are built from
-    the written alerts and archive rather than recomputed.
+    ``tables_dir`` on the first run); the reports are ``raw`` or, by default,
+    all of ``position_reports``. The classified reports and the per-drone
+    ranking of the store rows are written once to the shared folder, so each
+    shuffle runs once for all outputs and later stages do not depend on their
+    lineage. The hot and deadline tables are written as new versions (named by
+    ``run_id`` when given); alerts, archive and quarantine are insert-only run
+    folders, and the CSV exports are built from the written alerts and archive
+    rather than recomputed.
     """
+    version = run_id
     run_id = run_id or store.new_version_name().split("=", 1)[1]
     hot_dir = store.latest_version(spark, f"{store_dir}/hot")
     deadlines_dir = store.latest_version(spark, f"{store_dir}/deadlines")
     hot = spark.read.parquet(hot_dir) if hot_dir else tables.retained_locations(spark, tables_dir)
     drones = spark.read.parquet(deadlines_dir) if deadlines_dir else tables.drone_deadlines(spark, tables_dir)
-    zone_set = zones.load_zones(tables.exclusion_zones(spark, tables_dir))
-    raw = tables.position_reports(spark, tables_dir)
-
-    staged = new_work_path(spark, "classified")
-    reports.classify_reports(raw, held_keys=hot).write.parquet(staged)
-    classified = spark.read.parquet(staged)
+    if zone_set is None:
+        zone_set = zones.load_zones(tables.exclusion_zones(spark, tables_dir))
+    if raw is None:
+        raw = tables.position_reports(spark, tables_dir)
+
+    staging = new_work_path(spark, "report-batch")
+    reports.classify_reports(raw, held_keys=hot).write.parquet(f"{staging}/classified")
+    classified = spark.read.parquet(f"{staging}/classified")
     accepted = reports.accepted_locations(classified)
     store_rows = hot.select(*LOCATION_COLUMNS).withColumn("location_is_stale", F.lit(None).cast("int")).unionByName(
         accepted
     )
-    new_hot, archive = retention.migrate_locations(store_rows, keep)
+    retention.newest_per_drone(store_rows, keep + 1).write.parquet(f"{staging}/ranked")
+    new_hot, archive = retention.migrate_locations(
+        store_rows, keep, ranked=spark.read.parquet(f"{staging}/ranked")
+    )
     out = {
         "quarantine": store.append_run(reports.rejected_reports(classified), f"{store_dir}/quarantine", run_id),
         "incursions": store.append_run(
             geofence.find_incursions(accepted, zone_set), f"{store_dir}/incursions", run_id
         ),
         "archive": store.append_run(archive, f"{store_dir}/archive", run_id),
-        "hot": store.write_version(new_hot, f"{store_dir}/hot"),
+        "hot": store.write_version(new_hot, f"{store_dir}/hot", version),
         "deadlines": store.write_version(
             deadlines.upsert_deadlines(drones, accepted, timeout, latest=deadlines.newest_times(hot)),
             f"{store_dir}/deadlines",
+            version,
         ),
     }
-    out["incursions_csv"] = store.append_run(
-        csv_export.incursion_lines(spark.read.parquet(out["incursions"])), f"{store_dir}/export/incursions", run_id, "text"
-    )
-    out["archive_csv"] = store.append_run(
-        csv_export.location_lines(spark.read.parquet(out["archive"])), f"{store_dir}/export/archive", run_id, "text"
-    )
+    if exports:
+        out["incursions_csv"] = store.append_run(
+            csv_export.incursion_lines(spark.read.parquet(out["incursions"])),
+            f"{store_dir}/export/incursions",
+            run_id,
+            "text",
+        )
+        out["archive_csv"] = store.append_run(
+            csv_export.location_lines(spark.read.parquet(out["archive"])), f"{store_dir}/export/archive", run_id, "text"
+        )
     return out
 
 
