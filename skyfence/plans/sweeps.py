@@ -68,7 +68,9 @@ def week_end_sweep_alerts(spark: SparkSession, tables_dir: str, as_of: datetime
 def known_drones_silent_all_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drones known before the week that sent no valid report during it."""
     valid, _ = reports.reject_reports(tables.position_reports(spark, tables_dir))
-    active = valid.where(F.col("event_timestamp") >= F.lit(WEEK_START)).select("drone_id")
+    # Distinct ids first: partial aggregation shrinks a busy drone to one row per partition
+    # before anything is shuffled by drone.
+    active = valid.where(F.col("event_timestamp") >= F.lit(WEEK_START)).select("drone_id").distinct()
     last_retained = deadlines.newest_times(tables.retained_locations(spark, tables_dir), "last_retained_at")
     return (
         tables.drone_deadlines(spark, tables_dir)
