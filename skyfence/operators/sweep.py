@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,27 +112,44 @@ def _simulate_band_passes(first_pass: int, as_of_us: int, band_us: int, limit: i
         parts = list(batches)
         pdf = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=_QUEUE_COLUMNS)
         active = pdf.sort_values(["deadline_us", "drone_id"], ascending=[False, True]).reset_index(drop=True)
-        floor_value = active["deadline_us"].min() if len(active) else None
-        alive = pd.Series(True, index=active.index)
-        out, pass_no, status = [], first_pass, _DONE
-        while alive.any():
-            g = active.loc[alive, "deadline_us"].max()
+        deadline = active["deadline_us"].to_numpy(dtype="int64")
+        has_row = active["has_row"].to_numpy(dtype=bool)
+        drone = active["drone_id"].to_numpy(dtype="int64")
+        event = active["event_timestamp"].to_numpy()
+        floor_value = deadline[-1] if len(deadline) else None
+        alive = np.ones(len(deadline), dtype=bool)
+        chosen_rows, chosen_pass = [], []
+        top, pass_no, status = 0, first_pass, _DONE
+        while True:
+            # Deadlines are sorted descending, so the latest armed one is the first alive row
+            # and a band below it is a contiguous run of rows.
+            while top < len(alive) and not alive[top]:
+                top += 1
+            if top == len(alive):
+                break
+            g = deadline[top]
             if g >= as_of_us:
                 break
             lower = g - band_us
             if not complete and lower <= floor_value:
                 status = _MORE
                 break
-            in_band = alive & (active["deadline_us"] >= lower) & (active["deadline_us"] <= g)
-            band = active[in_band & active["has_row"].astype(bool)]
-            if band.empty:
+            end = top
+            while end < len(deadline) and deadline[end] >= lower:
+                end += 1
+            idx = np.arange(top, end)
+            idx = idx[alive[top:end] & has_row[top:end]]
+            if len(idx) == 0:
                 break
-            chosen = band.sort_values(["drone_id", "event_timestamp"]).head(limit)
-            alive.loc[chosen.index] = False
-            out.append(chosen.assign(**{"pass": pass_no}))
+            order = np.lexsort((event[idx], drone[idx]))
+            picked = idx[order[:limit]]
+            alive[picked] = False
+            chosen_rows.extend(picked.tolist())
+            chosen_pass.extend([pass_no] * len(picked))
             pass_no += 1
-        if out:
-            yield pd.concat(out)[alert_cols + ["pass"]].assign(_status=_ALERT)
+        if chosen_rows:
+            picked_rows = active.iloc[chosen_rows][alert_cols].assign(**{"pass": chosen_pass})
+            yield picked_rows.assign(_status=_ALERT)
         yield pd.DataFrame([{**{c: None for c in alert_cols}, "pass": pass_no, "_status": status}])
 
     return run
