@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import SILENCE_TIMEOUT
-from .deadlines import interval
-from .sequence import DEFAULT_BUCKET_SECONDS, with_neighbours, with_session_start
+from .deadlines import interval, interval_seconds
+from .sequence import DEFAULT_BUCKET_SECONDS, with_gap_sessions, with_neighbours
 
 # Sketch accuracy for approximate percentiles: relative rank error 1/accuracy.
 PERCENTILE_ACCURACY = 10_000
@@ -54,12 +54,9 @@ def incursion_episodes(
 ) -> DataFrame:
     """Group a drone's alerts in one zone into visits split at gaps longer than ``gap``."""
     keys = ["drone_id", "location_name"]
-    rows = with_neighbours(incursions, keys, bucket_seconds=bucket_seconds)
-    rows = rows.withColumn(
-        "_is_start",
-        F.col("prev_ts").isNull() | (F.col("event_timestamp") > F.col("prev_ts") + interval(gap)),
+    tagged = with_gap_sessions(
+        incursions, keys, interval_seconds(gap), bucket_seconds=bucket_seconds, out_col="entered_at"
     )
-    tagged = with_session_start(rows, keys, "_is_start", bucket_seconds=bucket_seconds, out_col="entered_at")
     return tagged.groupBy("drone_id", "location_name", "entered_at").agg(
         F.max("event_timestamp").alias("last_seen_at"),
         F.count(F.lit(1)).alias("reports"),

@@ -20,6 +20,12 @@ def interval(text: str) -> Column:
     return F.expr(f"INTERVAL {text}")
 
 
+def interval_seconds(text: str) -> float:
+    """Seconds in an interval written as ``"<number> <unit>"`` (second, minute, hour or day)."""
+    value, unit = text.split()
+    return float(value) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+
+
 def newest_times(locations: DataFrame, name: str = "event_timestamp") -> DataFrame:
     """Newest event time per drone. Partial aggregation keeps a busy drone cheap."""
     return locations.groupBy("drone_id").agg(F.max("event_timestamp").alias(name))
