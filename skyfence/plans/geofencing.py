@@ -31,6 +31,6 @@ def find_incursions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incursions_versioned_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts where each report is judged against the zone versions in force at its event time."""
+    """Alerts where each report is tested against the zone versions in force at its event time."""
     versions = zones.zone_versions(tables.exclusion_zones(spark, tables_dir), tables.zone_updates(spark, tables_dir))
     return geofence.find_incursions(valid_locations(spark, tables_dir), versions)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.validation import report_reason
+from ..operators.reports import stream_valid
 from ..schemas import POSITION_REPORTS, REPORT_COLUMNS
 
 
@@ -45,10 +46,6 @@ def stream_rejects(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", report_reason()).where(F.col("reason").isNotNull())
 
 
-def stream_valid(raw: DataFrame) -> DataFrame:
-    return raw.where(report_reason().isNull())
-
-
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:08d}"
 

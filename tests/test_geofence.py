@@ -114,7 +114,7 @@ def test_cell_join_equals_nested_loop(spark, seed_value):
     assert got - ambiguous == inside
 
 
-def test_versioned_zones_judge_by_event_time(spark):
+def test_versioned_zones_apply_by_event_time(spark):
     first = spark.createDataFrame([("Gate", "POINT(0.0 51.0)", 100)], "location_name string, location_wkt string, location_exclusion_zone_radius_m int")
     upd = spark.createDataFrame(
         [("Gate", "POINT(0.0 51.0)", 5000, datetime(2024, 3, 5, tzinfo=timezone.utc))],
