@@ -45,9 +45,44 @@ def sweep_alerts(drones: DataFrame, hot: DataFrame, as_of: datetime) -> DataFram
     return missing_records(newest)
 
 
-def sweep_missing(drones: DataFrame, hot: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    """One uncapped sweep: (deadlines with alerted drones disarmed, alerts)."""
+def find_missing(
+    drones: DataFrame,
+    hot: DataFrame,
+    as_of: datetime,
+    mode: str = "overdue",
+    band: str = SWEEP_BAND,
+    limit: int | None = None,
+) -> DataFrame:
+    """Last retained positions of the drones a sweep reports.
+
+    ``mode="overdue"`` takes every drone whose armed deadline is before
+    ``as_of``; ``mode="band"`` is the literal pass (gate on the latest deadline,
+    ``band`` below it). ``limit`` caps one pass, taking the lowest
+    (drone_id, event_timestamp) first, as a per-partition top-k.
+    """
+    if mode == "band":
+        return band_pass(drones, hot, as_of, band, limit)
+    if mode != "overdue":
+        raise ValueError(f"unknown sweep mode {mode!r}")
     alerts = sweep_alerts(drones, hot, as_of)
+    if limit is None:
+        return alerts  # uncapped: no global sort needed
+    return alerts.orderBy("drone_id", "event_timestamp").limit(limit)
+
+
+def sweep_missing(
+    drones: DataFrame,
+    hot: DataFrame,
+    as_of: datetime,
+    mode: str = "overdue",
+    band: str = SWEEP_BAND,
+    limit: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """One sweep pass: (deadlines with the alerted drones disarmed, alerts).
+
+    A second pass on the returned deadlines never repeats an alert.
+    """
+    alerts = find_missing(drones, hot, as_of, mode, band, limit)
     return mark_missing(drones, alerts), alerts
 
 

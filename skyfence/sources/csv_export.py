@@ -66,3 +66,20 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     a rerun after a failure may deliver a line again (at least once).
     """
     lines.write.mode("append").text(folder)
+
+
+EXPORT_TARGETS = ("incursions", "missing", "archive")
+
+
+def export_csv(df: DataFrame, target: str, outdir: str, time_format: str = EXPORT_TIME_FORMAT) -> str:
+    """Append a target's rows as export lines into ``outdir/target``; returns that folder.
+
+    ``incursions`` takes alert rows (six fields); ``missing`` and ``archive`` take
+    location rows (five fields).
+    """
+    if target not in EXPORT_TARGETS:
+        raise ValueError(f"unknown export target {target!r}")
+    lines = incursion_lines(df, time_format) if target == "incursions" else location_lines(df, time_format)
+    folder = f"{outdir.rstrip('/')}/{target}"
+    write_lines(lines, folder)
+    return folder

@@ -177,3 +177,22 @@ def test_wkt_near_zero_and_missing_line(spark):
     line = location_lines(df).collect()[0].line
     assert line == '"9","2024-01-01 00:00:00.000","POINT (0.0001 51.0)","3",'
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_band_mode_and_cap_through_one_entry_point(spark):
+    drones, hot = _band_case(spark)
+    assert [r.drone_id for r in sweep.find_missing(drones, hot, t(200), mode="band").collect()] == [2, 3]
+    assert [r.drone_id for r in sweep.find_missing(drones, hot, t(200), limit=2).collect()] == [1, 2]
+    left, alerts = sweep.sweep_missing(drones, hot, t(200), mode="band")
+    assert sorted(r.drone_id for r in alerts.collect()) == [2, 3]
+    assert [r.drone_id for r in sweep.find_missing(left, hot, t(200), mode="band").collect()] == [1]
+
+
+def test_export_csv_round_trip(spark, tmp_path):
+    from skyfence.sources.csv_export import export_csv
+
+    df = spark.createDataFrame([(9, t(0), {"lon": -0.5, "lat": 51.25}, 3, None)], LOC)
+    folder = export_csv(df, "archive", str(tmp_path))
+    back = spark.read.csv(folder, schema="id string, ts string, point string, speed string, stale string")
+    row = back.collect()[0]
+    assert (row.id, row.ts, row.point, row.speed, row.stale) == ("9", "2024-01-01 00:00:00.000", "POINT (-0.5 51.25)", "3", None)
