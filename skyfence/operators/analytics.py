@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import SILENCE_TIMEOUT
+from ..functions.timeutil import utc_date, utc_floor
 from .deadlines import interval, interval_seconds
 from .sequence import DEFAULT_BUCKET_SECONDS, with_gap_sessions, with_neighbours
 
@@ -27,7 +28,7 @@ def _seconds(later, earlier):
 
 def incursion_counts_by_zone_day(incursions: DataFrame) -> DataFrame:
     """Alerts and distinct offending drones per zone and UTC day."""
-    return incursions.groupBy("location_name", F.to_date("event_timestamp").alias("day")).agg(
+    return incursions.groupBy("location_name", utc_date("event_timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("incursions"), F.countDistinct("drone_id").alias("drones")
     )
 
@@ -82,14 +83,14 @@ def approx_incursion_distance_quantiles(incursions: DataFrame, accuracy: int = P
 
 def distinct_active_drones_per_minute(locations: DataFrame) -> DataFrame:
     """Distinct reporting drones and report count per UTC minute."""
-    return locations.groupBy(F.date_trunc("minute", "event_timestamp").alias("activity_minute")).agg(
+    return locations.groupBy(utc_floor("event_timestamp", "minute").alias("activity_minute")).agg(
         F.countDistinct("drone_id").alias("drones"), F.count(F.lit(1)).alias("reports")
     )
 
 
 def approx_active_drones_per_hour(locations: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Approximate distinct reporting drones per UTC hour (HyperLogLog++)."""
-    return locations.groupBy(F.date_trunc("hour", "event_timestamp").alias("activity_hour")).agg(
+    return locations.groupBy(utc_floor("event_timestamp", "hour").alias("activity_hour")).agg(
         F.approx_count_distinct("drone_id", rsd).alias("drones_estimate")
     )
 
@@ -114,7 +115,7 @@ def delivery_delay_by_hour(raw: DataFrame, late_after: str = "1 minute") -> Data
     """Per arrival hour: reports received, reports later than ``late_after``, and the largest delay."""
     delay = _seconds(F.col("received_at"), F.col("event_timestamp"))
     late = F.col("received_at") > F.col("event_timestamp") + interval(late_after)
-    return raw.groupBy(F.date_trunc("hour", "received_at").alias("arrival_hour")).agg(
+    return raw.groupBy(utc_floor("received_at", "hour").alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("received"),
         F.count(F.when(late, F.lit(1))).alias("late"),
         F.max(delay).alias("max_delay_s"),

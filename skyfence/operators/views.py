@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.timeutil import utc_floor
 from ..schemas import LOCATION_COLUMNS
 
 
 def drone_activity(hot: DataFrame) -> DataFrame:
     """Location rows per UTC minute. Counts rows, not distinct drones."""
-    return hot.groupBy(F.date_trunc("minute", "event_timestamp").alias("activity_minute")).agg(
+    return hot.groupBy(utc_floor("event_timestamp", "minute").alias("activity_minute")).agg(
         F.count(F.lit(1)).alias("how_many")
     )
 
@@ -26,7 +27,7 @@ def status_activity(hot: DataFrame) -> DataFrame:
 
 def missing_drone_stats(drones: DataFrame) -> DataFrame:
     """Drones per deadline minute; the NULL group is the drones already reported missing."""
-    return drones.groupBy(F.date_trunc("minute", "declare_missing_date").alias("declare_missing_date")).agg(
+    return drones.groupBy(utc_floor("declare_missing_date", "minute").alias("declare_missing_date")).agg(
         F.count(F.lit(1)).alias("how_many")
     )
 
