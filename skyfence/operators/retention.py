@@ -54,14 +54,15 @@ def migrate_locations(
     """Split location rows (unique keys) into (hot, archive).
 
     ``hot`` holds each drone's ``keep`` newest rows and ``archive`` every other
-    row; they are disjoint and together equal the input. The ``keep + 1``
-    newest rows per drone are ranked once and cached (at most ``keep + 1`` rows
-    per drone); ``hot`` and the cutoffs both come from them, and the archive
-    joins the input with the cutoffs, broadcast when their count is within
-    ``broadcast_row_limit``. A caller that stages ``newest_per_drone(locations,
-    keep + 1)`` itself (for example as a written table) passes it as ``ranked``.
+    row; they are disjoint and together equal the input. ``hot`` and the
+    cutoffs both come from the ``keep + 1`` newest rows per drone (a ranking
+    cut to ``keep + 1`` rows per drone in every partition before the shuffle),
+    and the archive joins the input with the cutoffs, broadcast when their
+    count is within ``broadcast_row_limit``. A job that writes several outputs
+    stages ``newest_per_drone(locations, keep + 1)`` once (for example as a
+    written table) and passes it as ``ranked``.
     """
-    top = ranked if ranked is not None else newest_per_drone(locations, keep + 1).persist()
+    top = ranked if ranked is not None else newest_per_drone(locations, keep + 1)
     hot = top.where(F.col("_rank") <= keep).select(*LOCATION_COLUMNS)
     cutoffs = top.where(F.col("_rank") == keep + 1).select(
         "drone_id", F.col("event_timestamp").alias("cutoff_timestamp")
