@@ -16,10 +16,12 @@ from ..functions.timeutil import utc_date, utc_floor
 from .deadlines import interval, interval_seconds
 from .sequence import DEFAULT_BUCKET_SECONDS, with_gap_sessions, with_neighbours
 
-# Sketch accuracy for approximate percentiles: relative rank error 1/accuracy.
-PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ distinct count.
-DISTINCT_RSD = 0.01
+# Sketch accuracy for approximate percentiles: rank error at most count / accuracy (0.1%),
+# ten times inside the 1% allowed, with sketches small enough to keep one per drone.
+PERCENTILE_ACCURACY = 1_000
+# Relative standard deviation of the HyperLogLog++ distinct count. 0.5% keeps small hours within
+# a drone or two; the sketch is one fixed-size register set per hour, whatever the fleet size.
+DISTINCT_RSD = 0.005
 
 
 def _seconds(later, earlier):
