@@ -10,6 +10,7 @@ retention, so a report that goes straight to the archive still alerts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +24,26 @@ from .sql_fragments import CLASSIFIED_REPORTS_CTE, ZONE_VERSIONS_CTE, incursions
 
 @dataclass
 class ReportBatch:
-    """Outputs of one batch report job; each is a lazily planned DataFrame."""
+    """Outputs of one batch report job, each a lazily planned DataFrame.
+
+    ``hot`` and ``archive`` are planned on first access, so a caller that only
+    needs the deadlines or the alerts never pays for the archive's cutoff check.
+    """
 
     rejected: DataFrame
     accepted: DataFrame
     incursions: DataFrame
-    hot: DataFrame
-    archive: DataFrame
     deadlines: DataFrame
     store_rows: DataFrame
+    keep: int = KEEP_PER_DRONE
+
+    @cached_property
+    def hot(self) -> DataFrame:
+        return retention.newest_per_drone(self.store_rows, self.keep).select(*LOCATION_COLUMNS)
+
+    @cached_property
+    def archive(self) -> DataFrame:
+        return retention.migrate_locations(self.store_rows, self.keep)[1]
 
 
 def report_locations(
@@ -48,16 +60,14 @@ def report_locations(
     store_rows = hot.select(*LOCATION_COLUMNS).withColumn("location_is_stale", F.lit(None).cast("int")).unionByName(
         accepted
     )
-    new_hot, archive = retention.migrate_locations(store_rows, keep)
     latest_held = deadlines.newest_times(hot)
     return ReportBatch(
         rejected=reports.rejected_reports(classified),
         accepted=accepted,
         incursions=geofence.find_incursions(accepted, zone_set),
-        hot=new_hot,
-        archive=archive,
         deadlines=deadlines.upsert_deadlines(drones, accepted, timeout, latest=latest_held),
         store_rows=store_rows,
+        keep=keep,
     )
 
 
