@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.validation import report_reason
-from ..operators.reports import stream_valid
 from ..schemas import POSITION_REPORTS, REPORT_COLUMNS
 
 
