@@ -9,20 +9,21 @@ probability above 0.99999, whatever their signature distance. Links are then
 confirmed on the full shingle sets.
 
 Large groups are never expanded into all pairs. Equal sets are one class. Under
-each key, members are first compared with one leader only; leaders differ from
-key to key. Only members still apart from their leader's component are then
+each key, members are first compared with two leaders only, one of which differs
+from key to key. Only members still apart from their leader's component are then
 compared with the others under that key, which completes the links that decide
 the components.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfence.llm.components import connected_components
@@ -33,19 +34,21 @@ CHUNKS = 12
 CHUNK_SLOTS = 6
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
+# Texts at similarity 0.8 differ in more slots than this with a probability below 0.00001.
+MOST_DIFFERENT_SLOTS = 30
 SEPARATORS = b" \t\n\x0b\x0c\r"
 _BLOCK = 1 << 14
 
 
 def _signature(found: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The smallest hash of the set under each seed; long sets go block by block."""
+    """8 bits of the smallest hash of the set under each seed; long sets go block by block."""
     blocks = (found[i : i + _BLOCK, None] * seeds for i in range(0, len(found), _BLOCK))
-    return reduce(np.minimum, (block.min(axis=0) for block in blocks))
+    return mix(reduce(np.minimum, (block.min(axis=0) for block in blocks))).astype(np.uint8)
 
 
 def _keys(signature: np.ndarray) -> np.ndarray:
     """One key for each chunk and each slot left out of it."""
-    slots = (mix(signature) & np.uint64(0xFF)).reshape(CHUNKS, 1, CHUNK_SLOTS)
+    slots = signature.astype(np.uint64).reshape(CHUNKS, 1, CHUNK_SLOTS)
     keep = ~np.eye(CHUNK_SLOTS, dtype=bool)
     packed = (np.where(keep, slots, np.uint64(0)) << (np.arange(CHUNK_SLOTS, dtype=np.uint64) * np.uint64(8))).sum(axis=2, dtype=np.uint64)
     place = np.arange(CHUNKS * CHUNK_SLOTS, dtype=np.uint64).reshape(CHUNKS, CHUNK_SLOTS)
@@ -69,23 +72,27 @@ def _long_lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _fingerprints(documents: DataFrame, length: int) -> DataFrame:
-    """Set size, a 128-bit digest of the set, and the signature's keys."""
+    """Set size, a 128-bit digest of the set, the signature and its keys."""
     count = CHUNKS * CHUNK_SLOTS
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
-        none = np.empty(0, np.uint64)
+        none = np.empty(0, np.uint8)
         for ids, sets in _distinct_shingles(batches, length):
             digests = [np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]) for s in sets]
+            signatures = [_signature(s, seeds) if len(s) else none for s in sets]
             columns = [
                 pa.array(ids, pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
                 *(pa.array(np.array([d[i] for d in digests], np.uint64).view(np.int64)) for i in (0, 1)),
-                _long_lists([_keys(_signature(s, seeds)) if len(s) else none for s in sets]),
+                _long_lists([s.view(np.uint64) for s in signatures]),
+                _long_lists([_keys(s) if len(s) else s.view(np.uint64) for s in signatures]),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest_a", "digest_b", "keys"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest_a", "digest_b", "signature", "keys"])
 
-    return documents.mapInArrow(run, "doc_id long, n_shingles long, digest_a long, digest_b long, keys array<long>")
+    return documents.mapInArrow(
+        run, "doc_id long, n_shingles long, digest_a long, digest_b long, signature array<long>, keys array<long>"
+    )
 
 
 def _shingle_sets(documents: DataFrame, length: int) -> DataFrame:
@@ -105,6 +112,53 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFra
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= least_percent * both).select("a", "b")
 
 
+def _grouped(shared: DataFrame, reached: DataFrame) -> DataFrame:
+    """The postings with the components found so far, of each class and of its key's leader."""
+    for column, label in (("class_id", "group"), ("leader", "leader_group")):
+        found = reached.select(F.col("node").alias(column), F.col("component").alias(label))
+        shared = shared.join(found, column, "left").withColumn(label, F.coalesce(label, column))
+    return shared
+
+
+def _nearest(shared: DataFrame, column: str) -> DataFrame:
+    """Each class with that leader it shares most keys with, the likeliest to be linked with it."""
+    stars = shared.where(F.col("class_id") != F.col(column)).groupBy(F.col("class_id").alias("a"), F.col(column).alias("b")).count()
+    return stars.groupBy("a").agg(F.max_by("b", "count").alias("b"))
+
+
+def _different_slots(a: str, b: str) -> Column:
+    """Hamming distance of two signatures: each byte that differs is folded into one bit, and the bits are counted."""
+
+    def count(i: int) -> Column:
+        bits = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
+        for shift, mask in ((4, 0x0F), (2, 0x03), (1, 0x01)):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift)).bitwiseAND(F.lit(int.from_bytes(bytes([mask]) * 8)))
+        return F.bit_count(bits)
+
+    return sum((count(i) for i in range(1, CHUNKS * CHUNK_SLOTS // 8)), count(0))
+
+
+def _pairs_apart(members: DataFrame, signatures: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs near enough by signature that share a key but no component: one of the two is also apart from the key's leader."""
+    apart = members.where(F.col("group") != F.col("leader_group"))
+    mixed = staged(members.join(apart.select("key").distinct(), "key", "left_semi").join(signatures, "class_id"), "mixed")
+
+    def named(rows: DataFrame, suffix: str) -> DataFrame:
+        columns = {"class_id": suffix, **{c: f"{c}_{suffix}" for c in ("n_shingles", "group", "signature")}}
+        return rows.select("key", "size", *(F.col(c).alias(name) for c, name in columns.items()))
+
+    # Sets that can be linked differ by one size class at most.
+    size = F.floor(F.log("n_shingles") / math.log(100 / least_percent + 1e-9)) if least_percent < 100 else F.col("n_shingles")
+    sized = mixed.withColumn("size", size.cast("long"))
+    near_by = F.explode(F.array(*(F.col("size") + i for i in (-1, 0, 1))))
+    left = named(sized.where(F.col("group") != F.col("leader_group")).withColumn("size", near_by), "a")
+    met = left.join(named(sized, "b"), ["key", "size"])
+    sizes = F.col("n_shingles_a"), F.col("n_shingles_b")
+    near = (100 * F.least(*sizes) >= least_percent * F.greatest(*sizes)) & (_different_slots("signature_a", "signature_b") <= MOST_DIFFERENT_SLOTS)
+    met = met.where((F.col("group_a") != F.col("group_b")) & near)
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicate_components(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT
 ) -> DataFrame:
@@ -127,32 +181,21 @@ def near_duplicate_components(
     singles = prints.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     postings = singles.select(F.col("doc_id").alias("class_id"), "n_shingles", F.explode("keys").alias("key"))
 
-    # Exclusive or with the key orders members differently under every key, so each key gets a leader of its own.
+    # Exclusive or with the key orders members differently under every key, so each key gets a leader of its own
+    # beside its elder, which many keys have in common.
     leaders = postings.groupBy("key").agg(
-        F.min(F.col("class_id").bitwiseXOR(F.col("key"))).bitwiseXOR(F.col("key")).alias("leader"), F.count(F.lit(1)).alias("n")
+        F.min("class_id").alias("elder"),
+        F.min(F.col("class_id").bitwiseXOR(F.col("key"))).bitwiseXOR(F.col("key")).alias("leader"),
+        F.count(F.lit(1)).alias("n"),
     )
     shared = staged(postings.join(leaders.where("n > 1").drop("n"), "key"), "postings")
     met = shared.select("class_id").distinct().withColumnRenamed("class_id", "doc_id")
     sets = staged(_shingle_sets(texts.join(met, "doc_id", "left_semi"), shingle_words), "shingles")
 
-    # The leader that a class shares most keys with is the likeliest to be linked with it.
-    stars = shared.where("class_id != leader").groupBy("class_id", "leader").count()
-    nearest = stars.groupBy(F.col("class_id").alias("a")).agg(F.max_by("leader", "count").alias("b"))
+    nearest = _nearest(shared, "leader").unionByName(_nearest(shared, "elder")).distinct()
     links = staged(_confirmed(nearest, sets, least_percent), "confirmed")
-    reached = connected_components(links)
-
-    def labelled(rows: DataFrame, column: str, label: str) -> DataFrame:
-        found = reached.select(F.col("node").alias(column), F.col("component").alias(label))
-        return rows.join(found, column, "left").withColumn(label, F.coalesce(label, column))
-
-    members = staged(labelled(labelled(shared, "class_id", "group"), "leader", "leader_group"), "members")
-    apart = members.where(F.col("group") != F.col("leader_group")).select(
-        "key", F.col("class_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("group").alias("group_a")
-    )
-    near_size = (100 * F.least("n_a", "n_shingles")) >= least_percent * F.greatest("n_a", "n_shingles")
-    others = members.select("key", F.col("class_id").alias("b"), "n_shingles", "group")
-    rest = apart.join(others, "key").where((F.col("group") != F.col("group_a")) & near_size)
-    pairs = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    members = staged(_grouped(shared, connected_components(links)), "members")
+    pairs = _pairs_apart(members, prints.select(F.col("doc_id").alias("class_id"), "signature"), least_percent)
     final = connected_components(links.unionByName(_confirmed(pairs, sets, least_percent)))
 
     roots = classes.join(final.withColumnRenamed("node", "class_id"), "class_id", "left").select(

@@ -21,14 +21,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfence.llm.staging import staged
 from skyfence.llm.text_arrays import byte_codes, mix, prefix_hashes, text_slices
 
 LENGTH = 50
-GRAM = 16
+GRAM = 24
 SPREAD = LENGTH - GRAM + 1
 _BYTES = byte_codes(b"", fold_case=False)
 _PLACE = np.uint64(0xFFFFFFFF)
@@ -79,9 +79,9 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Go through sorted anchors; tell stretches an earlier document has (``repeated``) from those to look into.
 
-    The latter belong to the first document with their stretch, while the same
-    anchor also has other stretches. Between batches only a few rows are held,
-    whatever the number of equal anchors.
+    The latter belong to the first document with their stretch, while other
+    documents have the same anchor with other stretches. Between batches only a
+    few rows or those of one document are held, whatever the number of equal anchors.
     """
     held = np.empty((5, 0), np.int64)
     for batch in batches:
@@ -95,12 +95,14 @@ def _compare_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         first = np.flatnonzero(new_stretch)
         repeated = doc > doc[first][np.cumsum(new_stretch) - 1]
         group = np.cumsum(new_gram) - 1
-        several = np.bincount(group[first]) > 1
+        begin = np.flatnonzero(new_gram)
+        several = np.maximum.reduceat(doc, begin) > np.minimum.reduceat(doc, begin)
+        several = (several & (np.bincount(group[first]) > 1)) | (np.bincount(group, told) > 0)
         tell = (told == 0) & (repeated | several[group])
         columns = [pa.array(doc[tell]), pa.array(place[tell] // 64, pa.int32()), pa.array(place[tell] % 64, pa.int32()), pa.array(repeated[tell])]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "count", "repeated"])
         if several[-1]:
-            held = rows[:, np.unique([np.flatnonzero(new_gram)[-1], first[-1]])]
+            held = rows[:, np.unique([begin[-1], first[-1]])]
             held[4] = 1
         else:
             held = rows[:, (group == group[-1]) & ~repeated]
@@ -172,20 +174,30 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     unique and not null, and ``text``; other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
+    found = _compared_stretches(texts)
+    ranges = found.where("repeated").select("doc_id", "start", "count").unionByName(_repeated_strings(texts, found.where("not repeated")))
+    marked = texts.join(_by_document(ranges), "doc_id", "left").select("doc_id", "text", F.coalesce("ranges", F.array().cast(_RANGES)).alias("ranges"))
+    return marked.mapInArrow(_cut, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
+
+
+def _by_document(ranges: DataFrame) -> DataFrame:
+    return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
+
+
+def _compared_stretches(texts: DataFrame) -> DataFrame:
+    """Stretches of strings that are repeated as a whole, and those of which some string may be."""
     anchors = texts.mapInArrow(_anchors, "gram long, stretch long, doc_id long, place long")
     ordered = anchors.repartition("gram").sortWithinPartitions("gram", "stretch", "doc_id", "place")
-    found = staged(ordered.mapInArrow(_compare_neighbours, "doc_id long, start int, count int, repeated boolean"), "stretches")
+    return staged(ordered.mapInArrow(_compare_neighbours, "doc_id long, start int, count int, repeated boolean"), "stretches")
 
-    def by_document(ranges: DataFrame) -> DataFrame:
-        return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("ranges"))
 
-    unsure = texts.join(by_document(found.where("not repeated")), "doc_id").select("doc_id", "text", "ranges")
-    strings = staged(unsure.mapInArrow(_strings, "string long, doc_id long, start int"), "strings")
-    earliest = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = strings.join(earliest, "string").where("doc_id > first").select("doc_id", "start", F.lit(1).alias("count"))
-    ranges = by_document(found.where("repeated").select("doc_id", "start", "count").unionByName(repeated))
-    marked = texts.join(ranges, "doc_id", "left").select("doc_id", "text", F.coalesce("ranges", F.array().cast(_RANGES)).alias("ranges"))
-    return marked.mapInArrow(_cut, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
+def _repeated_strings(texts: DataFrame, unsure: DataFrame) -> DataFrame:
+    """The single strings within ``unsure`` ranges that an earlier document has too."""
+    held = texts.join(_by_document(unsure), "doc_id").select("doc_id", "text", "ranges")
+    strings = held.mapInArrow(_strings, "string long, doc_id long, start int")
+    first = F.min("doc_id").over(Window.partitionBy("string"))
+    again = strings.withColumn("first", first).where("doc_id > first").select("doc_id", "start", F.lit(1).alias("count"))
+    return staged(again, "strings")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
