@@ -22,7 +22,7 @@ from skyfence.llm.staging import staged
 WORD = r"[^\x20\x09-\x0D]+"
 HASHED_WORDS = 1 << 11
 FACTORS = 4
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 3_000
 LEAST_SCORE = 0.3
 STRUCTURE = ["length", "word_length", "distinct_words", "distinct_lines", "line_length", "capitals", "symbols", "marks", "digits"]
 
@@ -67,7 +67,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, training_rows: in
         VectorAssembler(inputCols=STRUCTURE, outputCol="structure"),
         StandardScaler(inputCol="structure", outputCol="scaled", withMean=True),
         VectorAssembler(inputCols=["word_shares", "scaled"], outputCol="features"),
-        FMClassifier(labelCol="quality", factorSize=FACTORS, maxIter=150, stepSize=0.05, regParam=0.001, seed=7),
+        FMClassifier(labelCol="quality", factorSize=FACTORS, maxIter=50, stepSize=0.1, regParam=0.001, seed=7),
     ]
     return Pipeline(stages=stages).fit(rows)
 
