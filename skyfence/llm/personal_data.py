@@ -165,7 +165,9 @@ def estimate_truth(votes: dict[tuple, int], rounds: int = 50) -> dict[tuple, flo
 
 def _rate(parts) -> float:
     """A share with one imagined case either way, so that none is 0 or 1."""
-    some, every = map(sum, zip(*parts, strict=True))
+    some = every = 0.0
+    for part, whole in parts:
+        some, every = some + part, every + whole
     return (some + 1) / (every + 2)
 
 
