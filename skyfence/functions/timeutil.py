@@ -26,3 +26,11 @@ def utc_floor(c: Column | str, unit: str) -> Column:
 def utc_date(c: Column | str) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(_MICROS["day"])).cast("int"))
+
+
+def utc_text(c: Column | str) -> Column:
+    """The UTC time as ``yyyy-MM-dd HH:mm:ss.SSS``, cut to milliseconds."""
+    seconds = (F.unix_micros(_col(c)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    zoneless = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
+    text = zoneless.cast("string")
+    return F.left(F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 23, "0"), F.lit(23))

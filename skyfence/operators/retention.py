@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import BROADCAST_ROW_LIMIT, KEEP_PER_DRONE
+from ..config import KEEP_PER_DRONE
 from ..schemas import LOCATION_COLUMNS
 
 KEY = ["drone_id", "event_timestamp"]
@@ -48,7 +48,6 @@ def retention_cutoff(locations: DataFrame, keep: int = KEEP_PER_DRONE) -> DataFr
 def migrate_locations(
     locations: DataFrame,
     keep: int = KEEP_PER_DRONE,
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
     ranked: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split location rows (unique keys) into (hot, archive).
@@ -57,8 +56,8 @@ def migrate_locations(
     row; they are disjoint and together equal the input. ``hot`` and the
     cutoffs both come from the ``keep + 1`` newest rows per drone (a ranking
     cut to ``keep + 1`` rows per drone in every partition before the shuffle),
-    and the archive joins the input with the cutoffs, broadcast when their
-    count is within ``broadcast_row_limit``. A job that writes several outputs
+    and the archive joins the input with the cutoffs; how is left to adaptive
+    execution, which knows their measured size. A job that writes several outputs
     stages ``newest_per_drone(locations, keep + 1)`` once (for example as a
     written table) and passes it as ``ranked``.
     """
@@ -67,8 +66,6 @@ def migrate_locations(
     cutoffs = top.where(F.col("_rank") == keep + 1).select(
         "drone_id", F.col("event_timestamp").alias("cutoff_timestamp")
     )
-    if cutoffs.count() <= broadcast_row_limit:
-        cutoffs = F.broadcast(cutoffs)
     archive = (
         locations.select(*LOCATION_COLUMNS)
         .join(cutoffs, "drone_id", "inner")

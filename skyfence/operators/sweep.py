@@ -2,8 +2,7 @@
 
 ``sweep_missing`` is the sweep as intended: every overdue drone in one pass.
 The literal pass of the store (gate on the latest deadline, a 500 ms band below
-it, at most 300 drones) is kept as ``band_pass`` and its repetition as
-``band_drain``; ``capped_drain`` numbers the passes of an overdue sweep that is
+it, at most 300 drones) is kept as ``band_pass``; ``capped_drain`` numbers the passes of an overdue sweep that is
 limited to 300 alerts per pass.
 """
 
@@ -11,14 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from ..config import SWEEP_BAND, SWEEP_LIMIT, new_work_path
-from ..schemas import DRONE_LOCATIONS, LOCATION_COLUMNS
+from ..config import SWEEP_BAND, SWEEP_LIMIT
+from ..schemas import LOCATION_COLUMNS
 from .deadlines import interval, mark_missing, overdue_drones
 from .ranking import global_row_number
 from .retention import newest_location
@@ -119,144 +115,3 @@ def capped_drain(drones: DataFrame, hot: DataFrame, as_of: datetime, limit: int
     return ranked.withColumn("pass", (F.floor((F.col("_r") - 1) / limit) + 1).cast("int")).select(
         *LOCATION_COLUMNS, "pass"
     )
-
-
-_FLAT_ALERT = [
-    StructField("drone_id", LongType()),
-    StructField("event_timestamp", DRONE_LOCATIONS["event_timestamp"].dataType),
-    StructField("lon", DoubleType()),
-    StructField("lat", DoubleType()),
-    StructField("drone_speed_mps", IntegerType()),
-]
-_DRAIN_OUT = StructType([*_FLAT_ALERT, StructField("pass", IntegerType()), StructField("_status", IntegerType())])
-# _status: 0 = alert row, 1 = slice used up (fetch more), 2 = drain finished.
-_ALERT, _MORE, _DONE = 0, 1, 2
-_QUEUE_COLUMNS = ["drone_id", "deadline_us", "has_row", "event_timestamp", "lon", "lat", "drone_speed_mps"]
-
-
-def _simulate_band_passes(first_pass: int, as_of_us: int, band_us: int, limit: int, complete: bool):
-    """Run literal band passes over one top-of-queue slice inside a single task.
-
-    The slice holds the highest remaining deadlines. A pass is only run while
-    its whole band lies within the slice (band floor above the slice's lowest
-    deadline), unless the slice is all that remains.
-    """
-    alert_cols = [f.name for f in _FLAT_ALERT]
-
-    def run(batches):
-        parts = list(batches)
-        pdf = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=_QUEUE_COLUMNS)
-        active = pdf.sort_values(["deadline_us", "drone_id"], ascending=[False, True]).reset_index(drop=True)
-        deadline = active["deadline_us"].to_numpy(dtype="int64")
-        has_row = active["has_row"].to_numpy(dtype=bool)
-        drone = active["drone_id"].to_numpy(dtype="int64")
-        event = active["event_timestamp"].to_numpy()
-        floor_value = deadline[-1] if len(deadline) else None
-        alive = np.ones(len(deadline), dtype=bool)
-        chosen_rows, chosen_pass = [], []
-        top, pass_no, status = 0, first_pass, _DONE
-        while True:
-            # Deadlines are sorted descending, so the latest armed one is the first alive row
-            # and a band below it is a contiguous run of rows.
-            while top < len(alive) and not alive[top]:
-                top += 1
-            if top == len(alive):
-                break
-            g = deadline[top]
-            if g >= as_of_us:
-                break
-            lower = g - band_us
-            if not complete and lower <= floor_value:
-                status = _MORE
-                break
-            end = top
-            while end < len(deadline) and deadline[end] >= lower:
-                end += 1
-            idx = np.arange(top, end)
-            idx = idx[alive[top:end] & has_row[top:end]]
-            if len(idx) == 0:
-                break
-            order = np.lexsort((event[idx], drone[idx]))
-            picked = idx[order[:limit]]
-            alive[picked] = False
-            chosen_rows.extend(picked.tolist())
-            chosen_pass.extend([pass_no] * len(picked))
-            pass_no += 1
-        if chosen_rows:
-            picked_rows = active.iloc[chosen_rows][alert_cols].assign(**{"pass": chosen_pass})
-            yield picked_rows.assign(_status=_ALERT)
-        yield pd.DataFrame([{**{c: None for c in alert_cols}, "pass": pass_no, "_status": status}])
-
-    return run
-
-
-def band_drain(
-    drones: DataFrame,
-    hot: DataFrame,
-    as_of: datetime,
-    band_ms: int = 500,
-    limit: int = SWEEP_LIMIT,
-    slice_rows: int = 100_000,
-) -> DataFrame:
-    """Literal band passes repeated on their own output until a pass finds nothing.
-
-    Passes depend on each other one by one (each disarms drones and lowers the
-    latest deadline), and in practice each pass alerts a single drone. Instead
-    of one Spark job per pass, the highest ``slice_rows`` remaining deadlines
-    are taken as a bounded slice and the passes whose band lies inside it are
-    run in one task; the slice's alerts are written to the shared folder, the
-    rest of the queue is read back against them, and the next slice follows.
-    Every alert is numbered with its pass.
-    """
-    spark = drones.sparkSession
-    work = new_work_path(spark, "band-drain")
-    newest = newest_location(hot).withColumn("has_row", F.lit(True))
-    queue = (
-        drones.where(F.col("declare_missing_date").isNotNull())
-        .join(newest, "drone_id", "left")
-        .select(
-            "drone_id",
-            F.unix_micros("declare_missing_date").alias("deadline_us"),
-            F.coalesce("has_row", F.lit(False)).alias("has_row"),
-            "event_timestamp",
-            F.col("drone_location.lon").alias("lon"),
-            F.col("drone_location.lat").alias("lat"),
-            "drone_speed_mps",
-        )
-    )
-    queue.write.parquet(f"{work}/queue")
-    queue = spark.read.parquet(f"{work}/queue")
-    as_of_us = int(as_of.timestamp() * 1_000_000)
-    alerts_path = f"{work}/alerts"
-    next_pass, rows, written = 1, slice_rows, False
-    while True:
-        remaining = queue
-        if written:
-            remaining = queue.join(spark.read.parquet(alerts_path).select("drone_id"), "drone_id", "left_anti")
-        top = remaining.orderBy(F.col("deadline_us").desc(), "drone_id").limit(rows + 1).coalesce(1)
-        complete = top.count() <= rows
-        sim = top.mapInPandas(
-            _simulate_band_passes(next_pass, as_of_us, band_ms * 1000, limit, complete), _DRAIN_OUT
-        ).persist()
-        status_row = sim.where(F.col("_status") != _ALERT).select("pass", "_status").first()
-        if status_row is None:
-            sim.unpersist()
-            break
-        if status_row["pass"] > next_pass:
-            sim.where(F.col("_status") == _ALERT).drop("_status").write.mode("append").parquet(alerts_path)
-            written = True
-        sim.unpersist()
-        if status_row["_status"] == _DONE:
-            break
-        if status_row["pass"] == next_pass:
-            rows *= 2  # the first band did not fit in the slice
-        next_pass = status_row["pass"]
-    flat = spark.read.parquet(alerts_path) if written else spark.createDataFrame([], _DRAIN_OUT).drop("_status")
-    return flat.select(
-        "drone_id",
-        "event_timestamp",
-        F.struct("lon", "lat").alias("drone_location"),
-        "drone_speed_mps",
-        F.lit(None).cast("int").alias("location_is_stale"),
-        "pass",
-    )

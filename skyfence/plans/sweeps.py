@@ -45,13 +45,6 @@ def sweep_band_pass(spark: SparkSession, tables_dir: str, as_of: datetime = WEEK
     )
 
 
-def sweep_band_drain(spark: SparkSession, tables_dir: str, as_of: datetime = WEEK_START) -> DataFrame:
-    """Literal band passes repeated until one finds nothing, numbered by pass."""
-    return sweep.band_drain(
-        tables.drone_deadlines(spark, tables_dir), tables.retained_locations(spark, tables_dir), as_of
-    )
-
-
 def sweep_capped_drain(spark: SparkSession, tables_dir: str, as_of: datetime = WEEK_START) -> DataFrame:
     """Overdue sweeps capped at 300 alerts per pass, numbered by pass."""
     return sweep.capped_drain(

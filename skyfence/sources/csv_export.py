@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.timeutil import utc_text
 from ..functions.wkt import point_to_wkt
 
-EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-
 
 def quoted(c: Column) -> Column:
     text = c.cast("string")
@@ -26,17 +25,13 @@ def _optional(c: Column) -> Column:
     return F.when(c.isNull(), F.lit("")).otherwise(quoted(c))
 
 
-def export_time(c: Column, fmt: str = EXPORT_TIME_FORMAT) -> Column:
-    return F.date_format(c, fmt)
-
-
-def incursion_lines(incursions: DataFrame, time_format: str = EXPORT_TIME_FORMAT) -> DataFrame:
+def incursion_lines(incursions: DataFrame) -> DataFrame:
     """Six fields per alert; the point is the zone's centre. The drone's own position is not written."""
     return incursions.select(
         F.concat_ws(
             ",",
             quoted(F.col("drone_id")),
-            quoted(export_time(F.col("event_timestamp"), time_format)),
+            quoted(utc_text("event_timestamp")),
             quoted(point_to_wkt(F.col("drone_location"))),
             quoted(F.col("drone_speed_mps")),
             quoted(F.col("location_name")),
@@ -45,13 +40,13 @@ def incursion_lines(incursions: DataFrame, time_format: str = EXPORT_TIME_FORMAT
     )
 
 
-def location_lines(locations: DataFrame, time_format: str = EXPORT_TIME_FORMAT) -> DataFrame:
+def location_lines(locations: DataFrame) -> DataFrame:
     """Five fields per location row (missing drones, archived rows)."""
     return locations.select(
         F.concat_ws(
             ",",
             quoted(F.col("drone_id")),
-            quoted(export_time(F.col("event_timestamp"), time_format)),
+            quoted(utc_text("event_timestamp")),
             quoted(point_to_wkt(F.col("drone_location"))),
             quoted(F.col("drone_speed_mps")),
             _optional(F.col("location_is_stale")),
@@ -71,7 +66,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 EXPORT_TARGETS = ("incursions", "missing", "archive")
 
 
-def export_csv(df: DataFrame, target: str, outdir: str, time_format: str = EXPORT_TIME_FORMAT) -> str:
+def export_csv(df: DataFrame, target: str, outdir: str) -> str:
     """Append a target's rows as export lines into ``outdir/target``; returns that folder.
 
     ``incursions`` takes alert rows (six fields); ``missing`` and ``archive`` take
@@ -79,7 +74,7 @@ def export_csv(df: DataFrame, target: str, outdir: str, time_format: str = EXPOR
     """
     if target not in EXPORT_TARGETS:
         raise ValueError(f"unknown export target {target!r}")
-    lines = incursion_lines(df, time_format) if target == "incursions" else location_lines(df, time_format)
+    lines = incursion_lines(df) if target == "incursions" else location_lines(df)
     folder = f"{outdir.rstrip('/')}/{target}"
     write_lines(lines, folder)
     return folder

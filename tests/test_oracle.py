@@ -118,28 +118,3 @@ def test_approx_distance_quantiles_within_error(spark):
         for q, v in ((0.1, r.p10_metres), (0.5, r.p50_metres), (0.9, r.p90_metres)):
             lo, hi = _nearest_rank_window(vals, q, slack)
             assert lo <= v <= hi
-
-
-def test_band_drain_matches_literal_passes(spark):
-    """The sliced drain against the literal loop: one pass at a time, straight from the rule."""
-    d = data_dir("odd")
-    got = {r.drone_id: r["pass"] for r in sweeps.sweep_band_drain(spark, d).collect()}
-    armed = {r.drone_id: r.declare_missing_date for r in spark.read.parquet(f"{d}/drone_deadlines.parquet").collect()
-             if r.declare_missing_date is not None}
-    with_rows = {r.drone_id for r in spark.read.parquet(f"{d}/retained_locations.parquet").select("drone_id").distinct().collect()}
-    as_of = sweeps.WEEK_START.replace(tzinfo=None)
-    expected, pass_no = {}, 1
-    from datetime import timedelta
-
-    while armed:
-        g = max(armed.values())
-        if g.replace(tzinfo=None) >= as_of:
-            break
-        band = sorted(k for k, v in armed.items() if g - timedelta(milliseconds=500) <= v <= g and k in with_rows)
-        if not band:
-            break
-        for k in band[:300]:
-            expected[k] = pass_no
-            del armed[k]
-        pass_no += 1
-    assert got == expected

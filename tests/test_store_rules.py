@@ -110,10 +110,8 @@ def _band_case(spark, extra=()):
     return drones, hot
 
 
-def test_band_drain_and_overdue(spark):
+def test_sweep_alerts_each_overdue_drone_once(spark):
     drones, hot = _band_case(spark)
-    drained = sweep.band_drain(drones, hot, t(200))
-    assert sorted((r["pass"], r.drone_id) for r in drained.collect()) == [(1, 2), (1, 3), (2, 1)]
     new_drones, alerts = sweep.sweep_missing(drones, hot, t(200))
     assert sorted(r.drone_id for r in alerts.collect()) == [1, 2, 3]
     _, again = sweep.sweep_missing(new_drones, hot, t(200))
@@ -124,7 +122,6 @@ def test_gate_held_shut(spark):
     drones, hot = _band_case(spark, extra=[(5, t(300))])
     assert deadlines.overdue_gate(drones, t(200)).count() == 0
     assert sweep.band_pass(drones, hot, t(200)).count() == 0
-    assert sweep.band_drain(drones, hot, t(200)).count() == 0
     assert sorted(r.drone_id for r in sweep.sweep_alerts(drones, hot, t(200)).collect()) == [1, 2, 3]
 
 
