@@ -10,19 +10,20 @@ confirmed on the full shingle sets.
 
 Large groups are never expanded into all pairs. Equal sets are one class. Under
 each key, members are first compared with two leaders only, one of which differs
-from key to key. Only members still apart from their leader's component are then
-compared with the others under that key, which completes the links that decide
-the components.
+from key to key. Classes that keys connect form a cluster, outside of which no
+link of theirs can lie. Those that the leaders left outside their cluster's main
+component are then compared with the whole cluster, block by block, which
+completes the links that decide the components.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,7 @@ CHUNKS = 12
 CHUNK_SLOTS = 6
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
-# Texts at similarity 0.8 differ in more slots than this with a probability below 0.00001.
-MOST_DIFFERENT_SLOTS = 30
+BLOCK_SHINGLES = 1 << 19
 SEPARATORS = b" \t\n\x0b\x0c\r"
 _BLOCK = 1 << 14
 
@@ -72,7 +72,7 @@ def _long_lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _fingerprints(documents: DataFrame, length: int) -> DataFrame:
-    """Set size, a 128-bit digest of the set, the signature and its keys."""
+    """Set size, a 128-bit digest of the set and the keys of its signature."""
     count = CHUNKS * CHUNK_SLOTS
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,14 +85,11 @@ def _fingerprints(documents: DataFrame, length: int) -> DataFrame:
                 pa.array(ids, pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
                 *(pa.array(np.array([d[i] for d in digests], np.uint64).view(np.int64)) for i in (0, 1)),
-                _long_lists([s.view(np.uint64) for s in signatures]),
                 _long_lists([_keys(s) if len(s) else s.view(np.uint64) for s in signatures]),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest_a", "digest_b", "signature", "keys"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest_a", "digest_b", "keys"])
 
-    return documents.mapInArrow(
-        run, "doc_id long, n_shingles long, digest_a long, digest_b long, signature array<long>, keys array<long>"
-    )
+    return documents.mapInArrow(run, "doc_id long, n_shingles long, digest_a long, digest_b long, keys array<long>")
 
 
 def _shingle_sets(documents: DataFrame, length: int) -> DataFrame:
@@ -112,51 +109,80 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFra
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= least_percent * both).select("a", "b")
 
 
-def _grouped(shared: DataFrame, reached: DataFrame) -> DataFrame:
-    """The postings with the components found so far, of each class and of its key's leader."""
-    for column, label in (("class_id", "group"), ("leader", "leader_group")):
-        found = reached.select(F.col("node").alias(column), F.col("component").alias(label))
-        shared = shared.join(found, column, "left").withColumn(label, F.coalesce(label, column))
-    return shared
-
-
 def _nearest(shared: DataFrame, column: str) -> DataFrame:
     """Each class with that leader it shares most keys with, the likeliest to be linked with it."""
     stars = shared.where(F.col("class_id") != F.col(column)).groupBy(F.col("class_id").alias("a"), F.col(column).alias("b")).count()
     return stars.groupBy("a").agg(F.max_by("b", "count").alias("b"))
 
 
-def _different_slots(a: str, b: str) -> Column:
-    """Hamming distance of two signatures: each byte that differs is folded into one bit, and the bits are counted."""
-
-    def count(i: int) -> Column:
-        bits = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
-        for shift, mask in ((4, 0x0F), (2, 0x03), (1, 0x01)):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift)).bitwiseAND(F.lit(int.from_bytes(bytes([mask]) * 8)))
-        return F.bit_count(bits)
+def _flat(sets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column end to end, and the length of each list."""
+    lists = sets.combine_chunks()
+    return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+
+
+def _block_links(apart: pa.Table, members: pa.Table, least_percent: int) -> pa.Table:
+    """Links of each class of one block into each other component of another block, counted on full sets."""
+    values, sizes = _flat(members["shingles"])
+    ids, groups = members["class_id"].to_numpy(), members["group"].to_numpy()
+    order = np.argsort(values)
+    values, owners = values[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    ours, our_sizes = _flat(apart["shingles"])
+    found_a, found_b = [], []
+    our_sets = np.split(ours, np.cumsum(our_sizes))[:-1]
+    for class_id, group, own in zip(apart["class_id"].to_pylist(), apart["group"].to_pylist(), our_sets, strict=True):
+        starts = np.searchsorted(values, own)
+        counts = np.searchsorted(values, own, "right") - starts
+        places = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+        shared = np.bincount(owners[places], minlength=len(sizes))
+        linked = (100 * shared >= least_percent * (len(own) + sizes - shared)) & (groups != group)
+        partners = ids[linked][np.unique(groups[linked], return_index=True)[1]]
+        found_a += [class_id] * len(partners)
+        found_b += partners.tolist()
+    return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
+
+
+def _links_apart(shared: DataFrame, links: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The links between components of ``links`` that leaders did not show, one for each class and component at least.
+
+    A cluster's classes are dealt into blocks of about ``BLOCK_SHINGLES`` shingles, and small clusters share a
+    block, so a task's memory depends neither on the largest cluster nor on the number of clusters.
+    """
+    classes = shared.select("class_id", "n_shingles").distinct()
+    for name, edges in (("group", links), ("cluster", shared.select("class_id", "elder"))):
+        found = connected_components(edges).select(F.col("node").alias("class_id"), F.col("component").alias(name))
+        classes = classes.join(found, "class_id", "left").withColumn(name, F.coalesce(name, "class_id"))
+    classes = staged(classes, "clusters")
+
+    weight = F.sum("n_shingles")
+    groups = classes.groupBy("cluster", "group").agg(weight.alias("weight"))
+    clusters = groups.groupBy("cluster").agg(
+        F.max_by("group", "weight").alias("main"), F.sum("weight").alias("all"), (F.sum("weight") - F.max("weight")).alias("rest")
+    )
+    blocks = {name: F.ceil(F.col(name) / BLOCK_SHINGLES).cast("int") for name in ("all", "rest")}
+    split = staged(clusters.where("rest > 0").select("cluster", "main", "all", *(c.alias(f"{n}_blocks") for n, c in blocks.items())), "split")
+    small = F.col("all_blocks") == 1
+    total = split.where(small).agg(F.sum("all")).first()[0] or 0
+    cell = F.when(small, F.pmod(F.xxhash64("cluster"), F.lit(total // BLOCK_SHINGLES + 1))).otherwise(F.col("cluster"))
+    dealt = classes.join(split, "cluster").join(sets, "class_id").withColumn("cell", cell).withColumn("small", small)
 
-    return sum((count(i) for i in range(1, CHUNKS * CHUNK_SLOTS // 8)), count(0))
+    def block(name: str) -> Column:
+        return F.pmod(F.xxhash64("class_id"), F.col(name)).cast("int")
 
+    def every(name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
 
-def _pairs_apart(members: DataFrame, signatures: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs near enough by signature that share a key but no component: one of the two is also apart from the key's leader."""
-    apart = members.where(F.col("group") != F.col("leader_group"))
-    mixed = staged(members.join(apart.select("key").distinct(), "key", "left_semi").join(signatures, "class_id"), "mixed")
+    place = ["small", "cell", "rest_block", "all_block"]
+    apart = dealt.where(F.col("group") != F.col("main")).withColumn("apart", F.lit(True))
+    apart = apart.withColumn("rest_block", block("rest_blocks")).withColumn("all_block", every("all_blocks"))
+    members = dealt.withColumn("apart", F.lit(False))
+    members = members.withColumn("all_block", block("all_blocks")).withColumn("rest_block", every("rest_blocks"))
+    columns = [*place, "apart", "class_id", "group", "shingles"]
 
-    def named(rows: DataFrame, suffix: str) -> DataFrame:
-        columns = {"class_id": suffix, **{c: f"{c}_{suffix}" for c in ("n_shingles", "group", "signature")}}
-        return rows.select("key", "size", *(F.col(c).alias(name) for c, name in columns.items()))
+    def compare(rows: pa.Table) -> pa.Table:
+        return _block_links(rows.filter(rows["apart"]), rows.filter(pc.invert(rows["apart"])), least_percent)
 
-    # Sets that can be linked differ by one size class at most.
-    size = F.floor(F.log("n_shingles") / math.log(100 / least_percent + 1e-9)) if least_percent < 100 else F.col("n_shingles")
-    sized = mixed.withColumn("size", size.cast("long"))
-    near_by = F.explode(F.array(*(F.col("size") + i for i in (-1, 0, 1))))
-    left = named(sized.where(F.col("group") != F.col("leader_group")).withColumn("size", near_by), "a")
-    met = left.join(named(sized, "b"), ["key", "size"])
-    sizes = F.col("n_shingles_a"), F.col("n_shingles_b")
-    near = (100 * F.least(*sizes) >= least_percent * F.greatest(*sizes)) & (_different_slots("signature_a", "signature_b") <= MOST_DIFFERENT_SLOTS)
-    met = met.where((F.col("group_a") != F.col("group_b")) & near)
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return apart.select(*columns).unionByName(members.select(*columns)).groupBy(*place).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_components(
@@ -194,9 +220,8 @@ def near_duplicate_components(
 
     nearest = _nearest(shared, "leader").unionByName(_nearest(shared, "elder")).distinct()
     links = staged(_confirmed(nearest, sets, least_percent), "confirmed")
-    members = staged(_grouped(shared, connected_components(links)), "members")
-    pairs = _pairs_apart(members, prints.select(F.col("doc_id").alias("class_id"), "signature"), least_percent)
-    final = connected_components(links.unionByName(_confirmed(pairs, sets, least_percent)))
+    more = staged(_links_apart(shared, links, sets, least_percent), "links-apart")
+    final = connected_components(links.unionByName(more))
 
     roots = classes.join(final.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         *digest, "class_id", F.coalesce("component", "class_id").alias("component_id")
