@@ -4,25 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..config import new_work_path
 from ..sources import csv_export
 from .sql_fragments import CLASSIFIED_REPORTS_CTE, ZONE_VERSIONS_CTE, incursions_sql, with_ctes
 from .store import STORE_CTE, week_batch
 from .sweeps import _NEWEST_RETAINED_CTE, sweep_alerts
 
 
+def _exported(rows: DataFrame, target: str) -> DataFrame:
+    """Write the target's lines as text files and read them back."""
+    folder = csv_export.export_csv(rows, target, new_work_path(rows.sparkSession, "export"))
+    return rows.sparkSession.read.text(folder).toDF("line")
+
+
 def export_incursions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines of the batch job's geofence alerts."""
-    return csv_export.incursion_lines(week_batch(spark, tables_dir).incursions)
+    return _exported(week_batch(spark, tables_dir).incursions, "incursions")
 
 
 def export_missing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines of one sweep's missing-drone alerts."""
-    return csv_export.location_lines(sweep_alerts(spark, tables_dir))
+    return _exported(sweep_alerts(spark, tables_dir), "missing")
 
 
 def export_archive_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines of the rows the batch job moves to the archive."""
-    return csv_export.location_lines(week_batch(spark, tables_dir).archive)
+    return _exported(week_batch(spark, tables_dir).archive, "archive")
 
 
 def _wkt_sql(pt: str) -> str:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..config import new_work_path
 from ..operators import reports as ops
-from ..sources import tables
+from ..sources import store, tables
 from .sql_fragments import CLASSIFIED_REPORTS_CTE, with_ctes
 
 INGEST_REPORTS_SQL = """
@@ -40,6 +41,6 @@ def reject_reports_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_reports_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of raw reports that fail validation, with the first reason that applies."""
+    """Quarantine of raw reports that fail validation, written with the first reason that applies."""
     _, rejected = ops.reject_reports(tables.position_reports(spark, tables_dir))
-    return rejected
+    return store.saved_run(rejected, f"{new_work_path(spark, 'store')}/quarantine")

@@ -153,28 +153,34 @@ def week_batch(spark: SparkSession, tables_dir: str) -> ReportBatch:
 
 
 def report_batch_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of the batch job: invalid reports and reports whose key the store holds."""
-    return week_batch(spark, tables_dir).rejected
+    """Quarantine of the batch job, written: invalid reports and reports whose key the store holds."""
+    return store.saved_run(week_batch(spark, tables_dir).rejected, f"{new_work_path(spark, 'store')}/quarantine")
 
 
 def report_batch_incursions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Geofence alerts of every accepted report against the first-load zones."""
-    return week_batch(spark, tables_dir).incursions
+    """Geofence alerts of every accepted report against the first-load zones, written and exported."""
+    store_dir = new_work_path(spark, "store")
+    alerts = store.saved_run(week_batch(spark, tables_dir).incursions, f"{store_dir}/incursions")
+    csv_export.export_csv(alerts, "incursions", f"{store_dir}/export")
+    return alerts
 
 
 def report_batch_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The new hot table: each drone's 10 newest of old store rows and accepted reports."""
-    return week_batch(spark, tables_dir).hot
+    """The new version of the hot table: each drone's 10 newest of old store rows and accepted reports."""
+    return store.saved_version(week_batch(spark, tables_dir).hot, f"{new_work_path(spark, 'store')}/hot")
 
 
 def report_batch_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows moved out of the hot table: all but each drone's 10 newest."""
-    return week_batch(spark, tables_dir).archive
+    """Rows moved out of the hot table, written and exported: all but each drone's 10 newest."""
+    store_dir = new_work_path(spark, "store")
+    moved = store.saved_run(week_batch(spark, tables_dir).archive, f"{store_dir}/archive")
+    csv_export.export_csv(moved, "archive", f"{store_dir}/export")
+    return moved
 
 
 def report_batch_deadlines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deadlines after the batch: reporting drones re-armed to newest report plus 2 minutes."""
-    return week_batch(spark, tables_dir).deadlines
+    """The new version of the deadlines: reporting drones re-armed to newest report plus 2 minutes."""
+    return store.saved_version(week_batch(spark, tables_dir).deadlines, f"{new_work_path(spark, 'store')}/deadlines")
 
 
 def retention_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:

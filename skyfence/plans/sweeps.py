@@ -7,26 +7,38 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import SWEEP_BAND, SWEEP_LIMIT, WEEK_END, WEEK_START
+from ..config import SWEEP_BAND, SWEEP_LIMIT, WEEK_END, WEEK_START, new_work_path
 from ..operators import deadlines, reports, sweep
-from ..sources import tables
+from ..sources import csv_export, store, tables
 from .sql_fragments import CLASSIFIED_REPORTS_CTE, ZONE_VERSIONS_CTE, with_ctes
 from .store import STORE_CTE, week_batch
 
 
+def run_sweep(drones: DataFrame, hot: DataFrame, as_of: datetime, store_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Sweep once and write the results; returns the new deadlines and the alerts as written.
+
+    Alerts are written and exported before the deadlines that disarm their
+    drones, so a run that stops in between raises them again and loses none.
+    """
+    new_deadlines, alerts = sweep.sweep_missing(drones, hot, as_of)
+    alerts = store.saved_run(alerts, f"{store_dir}/missing")
+    csv_export.export_csv(alerts, "missing", f"{store_dir}/export")
+    return store.saved_version(new_deadlines, f"{store_dir}/deadlines"), alerts
+
+
+def _week_start_sweep(spark: SparkSession, tables_dir: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    drones, hot = tables.drone_deadlines(spark, tables_dir), tables.retained_locations(spark, tables_dir)
+    return run_sweep(drones, hot, as_of, new_work_path(spark, "store"))
+
+
 def sweep_alerts(spark: SparkSession, tables_dir: str, as_of: datetime = WEEK_START) -> DataFrame:
-    """One uncapped sweep: every overdue drone with its last retained position."""
-    return sweep.sweep_alerts(
-        tables.drone_deadlines(spark, tables_dir), tables.retained_locations(spark, tables_dir), as_of
-    )
+    """One uncapped sweep, written: every overdue drone with its last retained position."""
+    return _week_start_sweep(spark, tables_dir, as_of)[1]
 
 
 def sweep_deadlines(spark: SparkSession, tables_dir: str, as_of: datetime = WEEK_START) -> DataFrame:
-    """Deadlines after one sweep: alerted drones disarmed."""
-    new_deadlines, _ = sweep.sweep_missing(
-        tables.drone_deadlines(spark, tables_dir), tables.retained_locations(spark, tables_dir), as_of
-    )
-    return new_deadlines
+    """Deadlines after one sweep, as written: alerted drones disarmed."""
+    return _week_start_sweep(spark, tables_dir, as_of)[0]
 
 
 def overdue_gate(spark: SparkSession, tables_dir: str, as_of: datetime = WEEK_START) -> DataFrame:
