@@ -11,7 +11,7 @@ from ..config import SWEEP_BAND, SWEEP_LIMIT, WEEK_END, WEEK_START, new_work_pat
 from ..operators import deadlines, reports, sweep
 from ..sources import csv_export, store, tables
 from .sql_fragments import CLASSIFIED_REPORTS_CTE, ZONE_VERSIONS_CTE, with_ctes
-from .store import STORE_CTE, week_batch
+from .store import STORE_CTE, run_report_batch
 
 
 def run_sweep(drones: DataFrame, hot: DataFrame, as_of: datetime, store_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -65,9 +65,11 @@ def sweep_capped_drain(spark: SparkSession, tables_dir: str, as_of: datetime = W
 
 
 def week_end_sweep_alerts(spark: SparkSession, tables_dir: str, as_of: datetime = WEEK_END) -> DataFrame:
-    """Apply the week's reports to the store, then sweep at the week's end."""
-    batch = week_batch(spark, tables_dir)
-    return sweep.sweep_alerts(batch.deadlines, batch.hot, as_of)
+    """Apply the week's reports to the store, then sweep what that wrote at the week's end."""
+    store_dir = new_work_path(spark, "store")
+    written = run_report_batch(spark, tables_dir, store_dir)
+    drones, hot = (spark.read.parquet(written[name]) for name in ("deadlines", "hot"))
+    return run_sweep(drones, hot, as_of, store_dir)[1]
 
 
 def known_drones_silent_all_week(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..config import new_work_path
 from ..operators import zones as ops
-from ..sources import tables
+from ..sources import store, tables
 from .sql_fragments import ZONE_VERSIONS_CTE, with_ctes
 
 LOAD_ZONES_SQL = (
@@ -31,8 +32,14 @@ def first_load_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current zones: the first load with every timed update applied in order."""
-    return ops.load_zones(tables.exclusion_zones(spark, tables_dir), tables.zone_updates(spark, tables_dir))
+    """Current zones, as a new version of the zone table: the first load with every timed update applied in order.
+
+    Zone rows that fail validation are written to the quarantine beside it.
+    """
+    store_dir = new_work_path(spark, "store")
+    store.saved_run(load_zones_rejected(spark, tables_dir), f"{store_dir}/zone_quarantine")
+    current = ops.load_zones(tables.exclusion_zones(spark, tables_dir), tables.zone_updates(spark, tables_dir))
+    return store.saved_version(current, f"{store_dir}/zones")
 
 
 def load_zones_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
