@@ -122,7 +122,6 @@ def run_report_batch(
             geofence.find_incursions(accepted, zone_set), f"{store_dir}/incursions", run_id
         ),
         "archive": store.append_run(archive, f"{store_dir}/archive", run_id),
-        "hot": store.write_version(new_hot, f"{store_dir}/hot", version),
         "deadlines": store.write_version(
             deadlines.upsert_deadlines(drones, accepted, timeout, latest=deadlines.newest_times(hot)),
             f"{store_dir}/deadlines",
@@ -139,6 +138,8 @@ def run_report_batch(
         out["archive_csv"] = store.append_run(
             csv_export.location_lines(spark.read.parquet(out["archive"])), f"{store_dir}/export/archive", run_id, "text"
         )
+    # The hot table goes last: until it is written, a rerun accepts the same reports and delivers everything again.
+    out["hot"] = store.write_version(new_hot, f"{store_dir}/hot", version)
     return out
 
 
