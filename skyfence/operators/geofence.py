@@ -1,12 +1,13 @@
 """Geofencing: which reports lie strictly inside a circular exclusion zone.
 
 The zone list is small and fixed in size, the reports are the big side. Each
-zone is expanded into the grid cells its circle can touch (latitude and
-longitude cells of ``cell_deg`` degrees); each report computes its one cell.
-The join is then an equi-join on the cell, broadcast when the expanded zone
-table is proven small, followed by the exact haversine test. Compared with a
-nested-loop join against every zone, a report is only tested against the few
-zones near it, and no report is ever shuffled for the geofence.
+zone is expanded into the grid cells its circle can touch, on the finest of a
+few grids whose cells are not small against the circle, so even a zone of
+continental size has at most about a thousand cells. Each report computes its
+cell on every grid. The join is then an equi-join on the cell, broadcast when
+the expanded zone table is proven small, followed by the exact haversine test.
+Compared with a nested-loop join against every zone, a report is only tested
+against the few zones near it, and no report is ever shuffled for the geofence.
 """
 
 from __future__ import annotations
@@ -18,20 +19,29 @@ from ..config import EARTH_RADIUS_M
 from ..functions.geo import haversine_m, point
 from ..schemas import INCURSION_COLUMNS
 
-DEFAULT_CELL_DEG = 0.05
-# Largest zone cell table that is collected once and broadcast.
+# Cell sizes of the grids in degrees, finest first.
+GRIDS_DEG = (0.05, 0.8, 12.8)
+# A circle that reaches further than this many cells from its centre goes to the next grid.
+MAX_REACH_CELLS = 16
+# Largest zone cell table that is broadcast.
 CELL_BROADCAST_ROW_LIMIT = 500_000
 # Relative and absolute slack, in degrees, so rounding never loses a cell.
 _SLACK_REL = 1e-9
 _SLACK_ABS = 1e-9
 
 
-def _cell(x: Column, cell_deg: float) -> Column:
-    return F.floor(x / F.lit(cell_deg)).cast("long")
+def _cell(x: Column, cell_deg: Column) -> Column:
+    return F.floor(x / cell_deg).cast("long")
 
 
-def zone_cells(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """One row per (zone, grid cell) that the zone's circle can reach.
+def _grid_of(reach: Column) -> Column:
+    """The finest grid on which ``reach`` degrees are at most ``MAX_REACH_CELLS`` cells, else the coarsest."""
+    fits = [F.when(reach <= deg * MAX_REACH_CELLS, F.lit(deg)) for deg in GRIDS_DEG[:-1]]
+    return F.coalesce(*fits, F.lit(GRIDS_DEG[-1]))
+
+
+def zone_cells(zones: DataFrame) -> DataFrame:
+    """One row per (zone, grid cell) that the zone's circle can reach, all on the zone's own grid ``cell_deg``.
 
     The circle of angular radius d around latitude p spans latitudes p +- d and,
     unless it covers a pole, longitudes within asin(sin d / cos p) of the
@@ -48,6 +58,7 @@ def zone_cells(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFram
     reach_lon = F.when(ratio >= 1.0, F.lit(180.0)).otherwise(
         F.degrees(F.asin(ratio)) * (1 + _SLACK_REL) + _SLACK_ABS
     )
+    cell_deg = F.col("cell_deg")
     lo = F.col("lon") - reach_lon
     hi = F.col("lon") + reach_lon
     west, east = _cell(F.lit(-180.0), cell_deg), _cell(F.lit(180.0), cell_deg)
@@ -59,28 +70,30 @@ def zone_cells(zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFram
     )
     return (
         zones.where(F.col("location_exclusion_zone_radius_m") > 0)
+        .withColumn("cell_deg", _grid_of(F.when(polar, F.lit(180.0)).otherwise(F.greatest(reach_lat, reach_lon))))
         .withColumn("lat_cell", F.explode(F.sequence(_cell(lat_lo, cell_deg), _cell(lat_hi, cell_deg))))
         .withColumn("lon_cell", F.explode(F.array_distinct(lon_cells)))
     )
 
 
 def _broadcast_checked(df: DataFrame, row_limit: int) -> DataFrame:
-    """The zone cell table as a broadcast side when it is proven to hold at most
-    ``row_limit`` rows, otherwise as a distributed (shuffled) side.
+    """The zone cell table as a broadcast side when a small job counts at most
+    ``row_limit`` rows in it, otherwise as a distributed (shuffled) side."""
+    return df if df.limit(row_limit + 1).count() > row_limit else F.broadcast(df)
 
-    The check takes at most ``row_limit + 1`` rows in one small job; a table within
-    the limit becomes a local relation, so later plans do not rebuild the zone list.
-    """
-    sample = df.limit(row_limit + 1).collect()
-    if len(sample) > row_limit:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(sample, df.schema))
+
+def _report_cells(location: str) -> Column:
+    """The cell of a position on each grid."""
+    lat, lon = F.col(f"{location}.lat"), F.col(f"{location}.lon")
+    grids = [F.lit(deg) for deg in GRIDS_DEG]
+    return F.array(
+        *(F.struct(g.alias("cell_deg"), _cell(lat, g).alias("lat_cell"), _cell(lon, g).alias("lon_cell")) for g in grids)
+    )
 
 
 def find_incursions(
     locations: DataFrame,
     zones: DataFrame,
-    cell_deg: float = DEFAULT_CELL_DEG,
     broadcast_row_limit: int = CELL_BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Alerts for every (location, zone) pair with distance strictly below the radius.
@@ -96,7 +109,8 @@ def find_incursions(
     zone_cols = ["location_name", "lon", "lat", "location_exclusion_zone_radius_m"]
     if versioned:
         zone_cols += ["valid_from", "valid_to"]
-    cells = zone_cells(zones.select(*zone_cols), cell_deg).select(
+    cells = zone_cells(zones.select(*zone_cols)).select(
+        "cell_deg",
         "lat_cell",
         "lon_cell",
         F.col("location_name"),
@@ -111,10 +125,9 @@ def find_incursions(
         "event_timestamp",
         "drone_speed_mps",
         F.col("drone_location").alias("reported_location"),
-        _cell(F.col("drone_location.lat"), cell_deg).alias("lat_cell"),
-        _cell(F.col("drone_location.lon"), cell_deg).alias("lon_cell"),
+        F.inline(_report_cells("drone_location")),
     )
-    joined = reports.join(cells, ["lat_cell", "lon_cell"], "inner")
+    joined = reports.join(cells, ["cell_deg", "lat_cell", "lon_cell"], "inner")
     if versioned:
         joined = joined.where(
             (F.col("z_from").isNull() | (F.col("z_from") <= F.col("event_timestamp")))

@@ -70,6 +70,14 @@ def test_zero_radius_never_matches(spark):
     assert alerts(spark, [(1, T0, 50.0, 1.0, 1, T0)], z).count() == 0
 
 
+def test_large_zones_have_few_cells(spark):
+    rows = [("London", 0.0, 51.5, 1_000_000), ("Pole", 10.0, 89.9, 400_000), ("Half", 0.0, 0.0, 10_000_000), ("Yard", 0.0, 51.5, 200)]
+    zdf = spark.createDataFrame(rows, "location_name string, lon double, lat double, location_exclusion_zone_radius_m int")
+    cells = {r.location_name: r["count"] for r in geofence.zone_cells(zdf).groupBy("location_name").count().collect()}
+    assert cells.keys() == {"London", "Pole", "Half", "Yard"}
+    assert max(cells.values()) <= 1200 and cells["Yard"] <= 4
+
+
 def _brute(points, zone_rows):
     """Every (point, zone) pair tested directly; pairs within a micrometre of the edge are ambiguous."""
     inside, ambiguous = set(), set()
