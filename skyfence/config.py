@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 KEEP_PER_DRONE = 10
 SILENCE_TIMEOUT = "2 minutes"
@@ -70,3 +70,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, never reused path under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that using it twice does not compute it twice."""
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import shared_dir
+
 
 def global_row_number(df: DataFrame, order_cols: list, out_col: str = "row_number", partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in the order of ``order_cols``, which must be a total order."""
     spark = df.sparkSession
+    shared_dir(spark)  # checkpoint() needs the folder to be set
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = (
         df.repartitionByRange(n, *order_cols)
