@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from skyfence.llm.folds import fold_of
 from skyfence.llm.quality_classifier import fit_quality_model, quality_scores
-from skyfence.llm.toxicity import toxicity_scores
+from skyfence.llm.toxicity import RatioTable, log_ratios, toxicity_scores
 
 from .corpus import documents, prose
 
@@ -29,6 +30,16 @@ def test_toxicity_on_unseen_labels(spark):
     assert toxicity_scores(docs, labels.limit(0)).where("score = 0").count() == 402
 
 
+def test_every_character_run_keeps_its_ratio(spark):
+    rng = random.Random(3)
+    runs = rng.sample(range(1 << 32, 1 << 40), 20_000)
+    ratios = log_ratios(spark.createDataFrame([(run, i % 3, 1) for i, run in enumerate(runs)], "run long, toxic long, ordinary long"))
+    expected = {r.key: r.ratio for r in ratios.collect()}
+    ratio, seen = RatioTable.collect(ratios).find(np.array([*expected, 5], np.uint64))
+    assert seen[:-1].all() and not seen[-1]
+    assert np.allclose(ratio[:-1], list(expected.values()), atol=1e-5)
+
+
 def test_quality_on_unseen_labels(spark):
     rng = random.Random(2)
     rows = [prose(rng, 40) if i % 3 else " ".join(w.upper() + "!!" for w in prose(rng, 40).split()) for i in range(300)] + [None, ""]
