@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from skyfence.llm.folds import fold_of
@@ -12,10 +13,11 @@ from skyfence.llm.toxicity import RatioTable, log_ratios, toxicity_scores
 from .corpus import documents, prose
 
 
-def test_toxicity_on_unseen_labels(spark):
+# Made-up insults; those of the second list are of letters that occur in no other word.
+@pytest.mark.parametrize("insults", [["idiot", "moron", "scum", "loser"], ["fupwyk", "bukvyz", "jabwup", "zyxxub"]])
+def test_toxicity_on_unseen_labels(spark, insults):
     rng = random.Random(1)
     parts = ["an", "id", "mo", "re", "the", "ti", "sc", "lo", "st", "er", "on", "ing"]
-    insults = ["idiot", "moron", "scum", "loser"]
 
     def talk(n: int) -> list[str]:
         return ["".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(n)]
