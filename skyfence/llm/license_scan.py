@@ -1,8 +1,9 @@
 """Find licence notices in documents with MinHash bands over overlapping text windows.
 
 A text's five-word shingles are looked at in windows of ``WINDOW`` shingles that
-start every half window. Only shingles that some template has are kept in them,
-since others can match nothing. A notice of which most is quoted then lies in
+start every half window. Each template is compared with only those shingles of a
+window that it has itself, so other licence text beside a notice does not hide
+it. A notice of which most is quoted then lies in
 some window at similarity 0.6 or more to a window of its template, and such a
 pair shares one of ``BANDS`` bands of ``ROWS`` hashes with a probability above
 0.9998. Templates found that way are verified by the exact share of their
@@ -98,11 +99,13 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str] = TEMPLATES, l
     windows = F.array_distinct(F.flatten(F.transform("hits", lambda p: F.array(F.floor(p["at"] / half), F.floor(p["at"] / half) - 1))))
     within = F.transform(F.filter("hits", lambda p: F.floor(p["at"] / half).isin(F.col("window"), F.col("window") + 1)), lambda p: p["shingle"])
     texts = hits.select("doc_id", "hits", F.explode(windows).alias("window")).select("doc_id", within.alias("held"))
-    texts = texts.select("doc_id", F.explode(_bands(F.col("held"))).alias("band"))
-    # The templates are a fixed list, so their bands are small enough to send everywhere.
-    found = texts.join(F.broadcast(pieces), "band").select("doc_id", "license").distinct()
-
+    # The templates are a fixed list, so they and their bands are small enough to send everywhere.
     own = notices.select("license", F.array_distinct("shingles").alias("template"))
+    texts = texts.join(F.broadcast(own), F.arrays_overlap("held", "template"))
+    texts = texts.select("doc_id", "license", F.array_intersect("held", "template").alias("held"))
+    texts = texts.select("doc_id", "license", F.explode(_bands(F.col("held"))).alias("band"))
+    found = texts.join(F.broadcast(pieces), ["license", "band"]).select("doc_id", "license").distinct()
+
     held = F.filter("hits", lambda p: F.array_contains("template", p["shingle"]))
     shared = F.size(F.array_distinct(F.transform("held", lambda p: p["shingle"])))
     return (

@@ -89,6 +89,13 @@ def test_licences_are_found_in_any_case(spark):
         scan_licenses(documents(spark, []), {"short": "All rights reserved."})
 
 
+def test_adjacent_licences_are_all_found(spark):
+    orders = [("GPL-3.0 header", "MIT notice", "MIT permission"), ("MIT notice", "MIT permission"), ("BSD conditions", "Apache-2.0 notice", "GPL-3.0 notice")]
+    rows = [" ".join(["word"] * shift + [TEMPLATES[name] for name in names]) for names in orders for shift in range(8)]
+    found = {(r.doc_id, r.license) for r in scan_licenses(documents(spark, rows)).where("containment = 1").collect()}
+    assert found == {(3 + 8 * i + shift, name) for i, names in enumerate(orders) for shift in range(8) for name in names}
+
+
 def test_blocks_reach_aliases_but_not_allowed_groups(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
