@@ -57,17 +57,41 @@ def page_address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
+def resolve(link: Column, base: Column) -> Column:
+    """The absolute address of a link on a page at ``base``, without ``.`` and ``..`` steps; an empty link is the page itself."""
+    root, path = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1), path_of(base)
+    folder = F.regexp_replace(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), r"[^/]*$", "")
+    absolute = (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.startswith("/"), F.concat(root, link))
+        .when(link.startswith("?"), F.concat(root, path, link))
+        .when((link == "") | link.startswith("#"), base)
+        .otherwise(F.concat(root, F.when(folder == "", "/").otherwise(folder), link))
+    )
+    parts = r"(?s)^([^/?#]*//[^/?#]*)([^?#]*)(.*)$"
+    steps = F.split(F.regexp_replace(F.regexp_extract(absolute, parts, 2), r"/(\.\.?)$", "/$1/"), "/", -1)
+    kept = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return F.concat(F.regexp_extract(absolute, parts, 1), F.array_join(kept, "/"), F.regexp_extract(absolute, parts, 3))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Address pairs that a page's canonical link or refresh redirect declares to be one page."""
+    """Address pairs that a page's canonical link or refresh redirect declares to be one page.
+
+    Links are relative to the page's ``base`` element, or to the page without one.
+    """
     canonical = F.regexp_extract("html", r"(?i)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract("html", r"(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    found = pages.select("url", F.explode(F.array(canonical, refresh)).alias("link")).where("link != ''")
-    root = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    absolute = (
-        F.when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link"))
-        .when(F.col("link").startswith("/"), F.concat(root, "link"))
-        .otherwise(F.col("link"))
-    )
+    found = pages.select("url", "html", F.explode(F.array(canonical, refresh)).alias("link")).where("link != ''")
+    base = F.regexp_extract("html", r"(?i)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    found = found.select("url", "link", resolve(base, F.col("url")).alias("base"))
+    absolute = resolve(F.col("link"), F.col("base"))
     return found.select(page_address(F.col("url")).alias("address"), page_address(absolute).alias("same_as")).dropna()
 
 

@@ -107,6 +107,11 @@ def test_blocks_reach_aliases_but_not_allowed_groups(spark):
         (6, None, None),
         (7, "no address", "<p>"),
         (8, "http://net", None),
+        (9, "http://e.org/a/b/old.html?x=1", link.format("next.html")),
+        (10, "http://e.org/a/b/next", link.format("../../c/./top?u=http://f.org/")),
+        (11, "http://e.org/c/top?u=http://f.org/", link.format("http://a.example.com/en/1")),
+        (12, "http://g.org/p", '<base href="http://e.org/a/">' + link.format("b/next.html")),
+        (13, "http://g.org/q", link.format("mailto:a@e.org")),
     ]
     pages = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_pages(pages, page_links(pages)).collect()}
@@ -119,6 +124,11 @@ def test_blocks_reach_aliases_but_not_allowed_groups(spark):
         6: ("", "", None, "allow"),
         7: ("", "", None, "allow"),
         8: ("net", "", None, "allow"),
+        9: ("e.org", "/a/b/old.html", None, "block"),
+        10: ("e.org", "/a/b/next", None, "block"),
+        11: ("e.org", "/c/top", None, "block"),
+        12: ("g.org", "/p", None, "block"),
+        13: ("g.org", "/q", None, "allow"),
     }
 
 
