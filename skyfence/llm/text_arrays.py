@@ -30,10 +30,12 @@ class Texts:
 
 @dataclass(frozen=True)
 class Words:
-    """Words of all texts in order: text ``i`` has words ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Words of all texts in order: text ``i`` has words ``offsets[i]`` to ``offsets[i + 1]``, word ``j`` bytes ``starts[j]`` to ``stops[j]``."""
 
     hashes: np.ndarray
     offsets: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
 
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
@@ -101,7 +103,7 @@ def words(texts: Texts, codes: np.ndarray) -> Words:
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     sums, scales = prefix_hashes(code)
     hashes = mix((sums[stops] - sums[starts]) * scales[starts])
-    return Words(hashes, np.searchsorted(starts, texts.offsets))
+    return Words(hashes, np.searchsorted(starts, texts.offsets), starts, stops)
 
 
 def shingles(hashes: np.ndarray, length: int) -> np.ndarray:
