@@ -92,7 +92,10 @@ def page_links(pages: DataFrame) -> DataFrame:
     base = F.regexp_extract("html", r"(?i)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     found = found.select("url", "link", resolve(base, F.col("url")).alias("base"))
     absolute = resolve(F.col("link"), F.col("base"))
-    return found.select(page_address(F.col("url")).alias("address"), page_address(absolute).alias("same_as")).dropna()
+    # Written first: a filter on an address would otherwise repeat all the steps that make it.
+    links = staged(found.select(F.col("url"), absolute.alias("same_as")), "links")
+    links = staged(links.select(page_address(F.col("url")).alias("address"), page_address(F.col("same_as")).alias("same_as")), "addresses")
+    return links.dropna()
 
 
 def match_rules(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -> Column:
