@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyfence.llm.folds import fold_of
 from skyfence.llm.quality_classifier import fit_quality_model, quality_scores
-from skyfence.llm.toxicity import RatioTable, log_ratios, toxicity_scores
+from skyfence.llm.toxicity import RatioTable, log_ratios, shared_chances, toxicity_scores
 
 from .corpus import documents, prose
 
@@ -35,7 +35,8 @@ def test_toxicity_on_unseen_labels(spark, insults):
 def test_every_character_run_keeps_its_ratio(spark):
     rng = random.Random(3)
     runs = rng.sample(range(1 << 32, 1 << 40), 20_000)
-    ratios = log_ratios(spark.createDataFrame([(run, i % 3, 1) for i, run in enumerate(runs)], "run long, toxic long, ordinary long"))
+    shared = spark.createDataFrame([(code, 1 / 256) for code in range(256)], "run long, chance double")
+    ratios = log_ratios(spark.createDataFrame([(run, i % 3, 1) for i, run in enumerate(runs)], "run long, toxic long, ordinary long"), shared)
     expected = {r.key: r.ratio for r in ratios.collect()}
     ratio, seen = RatioTable.collect(ratios).find(np.array([*expected, 5], np.uint64))
     assert seen[:-1].all() and not seen[-1]
@@ -52,3 +53,9 @@ def test_quality_on_unseen_labels(spark):
     unseen = scores.join(labels, "doc_id").where(fold_of(F.col("doc_id")) == 0)
     assert unseen.where((F.col("score") >= 0.3).cast("int") == F.col("quality")).count() >= 0.95 * unseen.count()
     assert fit_quality_model(docs, labels.limit(0)) is None
+
+
+def test_shared_chances_follow_what_comes_before(spark):
+    found = {chr(r.run): r.chance for r in shared_chances(documents(spark, ["ab cb", None, "", "b", "aa"])).collect()}
+    # b follows a, c and a space; a follows a space and a; one more counts for each.
+    assert np.isclose(found["b"] / found["z"], 4) and np.isclose(found["a"] / found["z"], 3) and np.isclose(sum(found.values()), 1)
