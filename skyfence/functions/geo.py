@@ -33,6 +33,34 @@ def haversine_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Colum
     return F.lit(2.0 * EARTH_RADIUS_M) * F.asin(F.sqrt(a))
 
 
+def bearing(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Direction from the first point to the second at the first, in radians from north."""
+    phi1, phi2, dlmb = F.radians(lat1), F.radians(lat2), F.radians(lon2 - lon1)
+    # Written with the latitude difference, so that points a few metres apart keep their direction.
+    north = F.sin(F.radians(lat2 - lat1)) + 2 * F.sin(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
+    return F.atan2(F.sin(dlmb) * F.cos(phi2), north)
+
+
+def midpoint(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """The point halfway along the shorter great-circle arc between two points."""
+    phi1, phi2, dlmb = F.radians(lat1), F.radians(lat2), F.radians(lon2 - lon1)
+    x, y = F.cos(phi1) + F.cos(phi2) * F.cos(dlmb), F.cos(phi2) * F.sin(dlmb)
+    lon = lon1 + F.degrees(F.atan2(y, x))
+    lon = F.when(lon > 180.0, lon - 360.0).when(lon < -180.0, lon + 360.0).otherwise(lon)
+    return point(lon, F.degrees(F.atan2(F.sin(phi1) + F.sin(phi2), F.sqrt(x * x + y * y))))
+
+
+def arc_distance_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column, lon: Column, lat: Column) -> Column:
+    """Metres from a point to the nearest point of the shorter great-circle arc between two others."""
+    to_point = haversine_m(lon1, lat1, lon, lat)
+    length = haversine_m(lon1, lat1, lon2, lat2)
+    angle = to_point / EARTH_RADIUS_M
+    turn = bearing(lon1, lat1, lon, lat) - bearing(lon1, lat1, lon2, lat2)
+    along = F.atan2(F.sin(angle) * F.cos(turn), F.cos(angle)) * EARTH_RADIUS_M
+    across = F.abs(F.asin(F.sin(angle) * F.sin(turn))) * EARTH_RADIUS_M
+    return F.when((along > 0) & (along < length), across).otherwise(F.least(to_point, haversine_m(lon2, lat2, lon, lat)))
+
+
 def latitude_reach_deg(radius_m: float) -> float:
     """Largest latitude difference, in degrees, of any point within ``radius_m`` of a centre.
 

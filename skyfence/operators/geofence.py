@@ -91,62 +91,63 @@ def _report_cells(location: str) -> Column:
     )
 
 
+def near_zones(rows: DataFrame, zones: DataFrame, position: str = "drone_location", broadcast_row_limit: int = CELL_BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Each row with every zone that shares a grid cell with its ``position``, as a struct ``zone`` of all zone columns.
+
+    Every zone that holds the position is among them, once; others must be told
+    apart by distance. Rows near no zone are left out, and rows never shuffle
+    while the zone cells are few enough to broadcast.
+    """
+    cell = ["cell_deg", "lat_cell", "lon_cell"]
+    cells = zone_cells(zones).select(*cell, F.struct(*zones.columns).alias("zone"))
+    cells = _broadcast_checked(cells, broadcast_row_limit)
+    return rows.select("*", F.inline(_report_cells(position))).join(cells, cell).drop(*cell)
+
+
+def zone_distance_m(position: str = "drone_location", zone: str = "zone") -> Column:
+    """Metres from a position to a zone's centre; NULL if there is no zone."""
+    return haversine_m(F.col(f"{position}.lon"), F.col(f"{position}.lat"), F.col(f"{zone}.lon"), F.col(f"{zone}.lat"))
+
+
 def find_incursions(
     locations: DataFrame,
     zones: DataFrame,
     broadcast_row_limit: int = CELL_BROADCAST_ROW_LIMIT,
+    judged_at: str = "event_timestamp",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Alerts for every (location, zone) pair with distance strictly below the radius.
 
     ``locations`` are valid location rows; ``zones`` has ``location_name, lon,
     lat, location_exclusion_zone_radius_m`` and, for versioned zones, optional
-    ``valid_from``/``valid_to`` columns that limit a version to the reports in
-    its interval. ``drone_location`` of an alert is the zone's centre,
-    ``reported_location`` the drone's position, and the distance is truncated
-    to whole metres.
+    ``valid_from``/``valid_to`` columns that limit a version to the reports whose
+    ``judged_at`` time is in its interval. ``drone_location`` of an alert is the
+    zone's centre, ``reported_location`` the drone's position, and the distance
+    is truncated to whole metres. Columns named in ``keep`` follow unchanged.
     """
     versioned = "valid_from" in zones.columns
     zone_cols = ["location_name", "lon", "lat", "location_exclusion_zone_radius_m"]
     if versioned:
         zone_cols += ["valid_from", "valid_to"]
-    cells = zone_cells(zones.select(*zone_cols)).select(
-        "cell_deg",
-        "lat_cell",
-        "lon_cell",
-        F.col("location_name"),
-        F.col("lon").alias("z_lon"),
-        F.col("lat").alias("z_lat"),
-        F.col("location_exclusion_zone_radius_m").alias("z_radius"),
-        *([F.col("valid_from").alias("z_from"), F.col("valid_to").alias("z_to")] if versioned else []),
-    )
-    cells = _broadcast_checked(cells, broadcast_row_limit)
-    reports = locations.select(
-        "drone_id",
-        "event_timestamp",
-        "drone_speed_mps",
-        F.col("drone_location").alias("reported_location"),
-        F.inline(_report_cells("drone_location")),
-    )
-    joined = reports.join(cells, ["cell_deg", "lat_cell", "lon_cell"], "inner")
+    columns = {"drone_id", "event_timestamp", "drone_speed_mps", "drone_location", judged_at, *keep}
+    joined = near_zones(locations.select(*sorted(columns)), zones.select(*zone_cols), broadcast_row_limit=broadcast_row_limit)
     if versioned:
         joined = joined.where(
-            (F.col("z_from").isNull() | (F.col("z_from") <= F.col("event_timestamp")))
-            & (F.col("z_to").isNull() | (F.col("z_to") > F.col("event_timestamp")))
+            (F.col("zone.valid_from").isNull() | (F.col("zone.valid_from") <= F.col(judged_at)))
+            & (F.col("zone.valid_to").isNull() | (F.col("zone.valid_to") > F.col(judged_at)))
         )
-    dist = haversine_m(
-        F.col("reported_location.lon"), F.col("reported_location.lat"), F.col("z_lon"), F.col("z_lat")
-    )
     return (
-        joined.withColumn("_dist", dist)
-        .where(F.col("_dist") < F.col("z_radius"))
+        joined.withColumn("_dist", zone_distance_m())
+        .where(F.col("_dist") < F.col("zone.location_exclusion_zone_radius_m"))
         .select(
             "drone_id",
             "event_timestamp",
-            point("z_lon", "z_lat").alias("drone_location"),
+            point("zone.lon", "zone.lat").alias("drone_location"),
             "drone_speed_mps",
-            "location_name",
+            "zone.location_name",
             F.col("_dist").cast("long").alias("distance_from_metres"),
-            "reported_location",
+            F.col("drone_location").alias("reported_location"),
+            *keep,
         )
-        .select(*INCURSION_COLUMNS)
+        .select(*INCURSION_COLUMNS, *keep)
     )

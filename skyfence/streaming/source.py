@@ -17,16 +17,23 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.validation import report_reason
 from ..schemas import POSITION_REPORTS, REPORT_COLUMNS
 
+# A row with nothing but received_at says that the clock has reached that time; see the clock module.
+_HEARTBEAT = " AND ".join(f"{c} IS NULL" for c in REPORT_COLUMNS if c != "received_at")
 
-def read_report_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+
+def read_report_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1, heartbeats: bool = False
+) -> DataFrame:
     """Raw reports as a stream, with the declared schema, in file arrival order.
 
-    ``max_files_per_trigger`` bounds each micro-batch; None takes all available files.
+    ``max_files_per_trigger`` bounds each micro-batch; None takes all available
+    files. Heartbeats are left out unless asked for.
     """
     reader = spark.readStream.schema(POSITION_REPORTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir).select(*REPORT_COLUMNS)
+    rows = reader.parquet(landing_dir).select(*REPORT_COLUMNS)
+    return rows if heartbeats else rows.where(f"NOT ({_HEARTBEAT})")
 
 
 def read_sink_stream(spark: SparkSession, sink_dir: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from skyfence.plans import exports, geofencing, insights, intake, silences, status, store, sweeps, zoning
+from skyfence.plans import exports, flights, geofencing, insights, intake, silences, status, store, sweeps, zoning
 
 from .conftest import data_dir
 from .helpers import assert_same_rows, duckdb_rows
@@ -19,6 +19,9 @@ JOBS = [
     (zoning.zone_history, zoning.ZONE_HISTORY_SQL),
     (geofencing.find_incursions, geofencing.FIND_INCURSIONS_SQL),
     (geofencing.incursions_versioned_zones, geofencing.INCURSIONS_VERSIONED_ZONES_SQL),
+    (geofencing.zone_change_backtest, geofencing.ZONE_CHANGE_BACKTEST_SQL),
+    (flights.unseen_zone_crossings, flights.UNSEEN_ZONE_CROSSINGS_SQL),
+    (flights.drone_flight_log, flights.DRONE_FLIGHT_LOG_SQL),
     (store.report_batch_rejected, store.REPORT_BATCH_REJECTED_SQL),
     (store.report_batch_incursions, store.REPORT_BATCH_INCURSIONS_SQL),
     (store.report_batch_hot, store.REPORT_BATCH_HOT_SQL),
