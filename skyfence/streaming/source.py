@@ -61,6 +61,16 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     df.write.mode("overwrite").format(fmt).save(batch_folder(root, batch_id))
 
 
+def newest_batch(spark: SparkSession, root: str, before: int) -> str | None:
+    """The newest complete folder that a batch with an id below ``before`` wrote under ``root``."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    done = [n for n in names if n.startswith("batch=") and int(n[6:]) < before and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS"))]
+    return f"{root}/{max(done)}" if done else None
+
+
 def run_available(queries: list[StreamingQuery]) -> None:
     """Wait for queries started with an available-now trigger to finish, raising their errors."""
     for q in queries:
