@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+_MICROS = {"millisecond": 1_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
 
 
 def _col(c: Column | str) -> Column:
@@ -18,7 +18,7 @@ def _col(c: Column | str) -> Column:
 
 
 def utc_floor(c: Column | str, unit: str) -> Column:
-    """The timestamp truncated to the start of its UTC minute, hour or day."""
+    """The timestamp truncated to the start of its UTC millisecond, minute, hour or day."""
     step = _MICROS[unit]
     return F.timestamp_micros(F.floor(F.unix_micros(_col(c)) / F.lit(step)).cast("long") * F.lit(step))
 

@@ -9,6 +9,7 @@ retention, so a report that goes straight to the archive still alerts.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -71,6 +72,23 @@ def report_locations(
     )
 
 
+# The export of each insert-only target that has one.
+EXPORTS = {"incursions": csv_export.incursion_lines, "archive": csv_export.location_lines, "missing": csv_export.location_lines}
+
+
+def deliver_exports(spark: SparkSession, store_dir: str) -> None:
+    """Write the export lines of every committed run that has none yet, into ``export/<target>``.
+
+    Nothing is exported before it is committed, so a job that stops and runs again
+    delivers its lines once. A stop in the middle of this may deliver lines twice.
+    """
+    for done in store.commits(spark, store_dir):
+        for target in done.added.keys() & EXPORTS.keys():
+            folder = f"{store_dir}/export/{target}/{done.added[target].rsplit('/', 1)[1]}"
+            if not store.is_complete(spark, folder):
+                EXPORTS[target](spark.read.parquet(done.added[target])).write.mode("append").text(folder)
+
+
 def run_report_batch(
     spark: SparkSession,
     tables_dir: str,
@@ -81,25 +99,32 @@ def run_report_batch(
     raw: DataFrame | None = None,
     zone_set: DataFrame | None = None,
     exports: bool = True,
+    alerts: bool = True,
 ) -> dict[str, str]:
     """Run the batch report job and write every output; returns the folders written.
 
-    State comes from the newest versions in ``store_dir`` (the initial tables in
-    ``tables_dir`` on the first run); the reports are ``raw`` or, by default,
-    all of ``position_reports``. The classified reports and the per-drone
-    ranking of the store rows are written once to the shared folder, so each
-    shuffle runs once for all outputs and later stages do not depend on their
-    lineage. The hot and deadline tables are written as new versions (named by
-    ``run_id`` when given); alerts, archive and quarantine are insert-only run
-    folders, and the CSV exports are built from the written alerts and archive
-    rather than recomputed.
+    State comes from the newest commit in ``store_dir`` (the initial tables in
+    ``tables_dir`` before the first); the reports are ``raw`` or, by default, all
+    of ``position_reports``. The classified reports and the per-drone ranking of
+    the store rows are written once to the shared folder, so each shuffle runs
+    once for all outputs and later stages do not depend on their lineage.
+
+    The commit comes last. A job that stops before it can be run again, with or
+    without a ``run_id``, and leaves each alert once; a ``run_id`` that is already
+    committed is not applied again. Without one, the files of ``position_reports``
+    stand for it, so the same files are applied once; ``raw`` has no such name.
+    ``exports`` and ``alerts`` leave out the export lines and the geofence.
     """
-    version = run_id
-    run_id = run_id or store.new_version_name().split("=", 1)[1]
-    hot_dir = store.latest_version(spark, f"{store_dir}/hot")
-    deadlines_dir = store.latest_version(spark, f"{store_dir}/deadlines")
-    hot = spark.read.parquet(hot_dir) if hot_dir else tables.retained_locations(spark, tables_dir)
-    drones = spark.read.parquet(deadlines_dir) if deadlines_dir else tables.drone_deadlines(spark, tables_dir)
+    if run_id is None:
+        run_id = store.files_id(spark, tables.table_path(tables_dir, "position_reports")) if raw is None else uuid.uuid4().hex
+    for done in store.commits(spark, store_dir):
+        if done.run_id == run_id:
+            if exports:
+                deliver_exports(spark, store_dir)
+            return done.tables | done.added
+    held = store.current_tables(spark, store_dir)
+    hot = spark.read.parquet(held["hot"]) if "hot" in held else tables.retained_locations(spark, tables_dir)
+    drones = spark.read.parquet(held["deadlines"]) if "deadlines" in held else tables.drone_deadlines(spark, tables_dir)
     if zone_set is None:
         zone_set = zones.load_zones(tables.exclusion_zones(spark, tables_dir))
     if raw is None:
@@ -116,31 +141,20 @@ def run_report_batch(
     new_hot, archive = retention.migrate_locations(
         store_rows, keep, ranked=spark.read.parquet(f"{staging}/ranked")
     )
-    out = {
-        "quarantine": store.append_run(reports.rejected_reports(classified), f"{store_dir}/quarantine", run_id),
-        "incursions": store.append_run(
-            geofence.find_incursions(accepted, zone_set), f"{store_dir}/incursions", run_id
-        ),
-        "archive": store.append_run(archive, f"{store_dir}/archive", run_id),
-        "deadlines": store.write_version(
-            deadlines.upsert_deadlines(drones, accepted, timeout, latest=deadlines.newest_times(hot)),
-            f"{store_dir}/deadlines",
-            version,
-        ),
+    new_deadlines = deadlines.upsert_deadlines(drones, accepted, timeout, latest=deadlines.newest_times(hot))
+    rows = {"quarantine": reports.rejected_reports(classified), "archive": archive}
+    if alerts:
+        rows["incursions"] = geofence.find_incursions(accepted, zone_set)
+    attempt = store.new_version_name().split("=", 1)[1]
+    added = {name: store.append_run(df, f"{store_dir}/{name}", attempt) for name, df in rows.items()}
+    written = {
+        "deadlines": store.write_version(new_deadlines, f"{store_dir}/deadlines"),
+        "hot": store.write_version(new_hot, f"{store_dir}/hot"),
     }
+    store.commit(spark, store_dir, run_id, written, added)
     if exports:
-        out["incursions_csv"] = store.append_run(
-            csv_export.incursion_lines(spark.read.parquet(out["incursions"])),
-            f"{store_dir}/export/incursions",
-            run_id,
-            "text",
-        )
-        out["archive_csv"] = store.append_run(
-            csv_export.location_lines(spark.read.parquet(out["archive"])), f"{store_dir}/export/archive", run_id, "text"
-        )
-    # The hot table goes last: until it is written, a rerun accepts the same reports and delivers everything again.
-    out["hot"] = store.write_version(new_hot, f"{store_dir}/hot", version)
-    return out
+        deliver_exports(spark, store_dir)
+    return written | added
 
 
 def week_batch(spark: SparkSession, tables_dir: str) -> ReportBatch:

@@ -9,21 +9,31 @@ from pyspark.sql import functions as F
 
 from ..config import SWEEP_BAND, SWEEP_LIMIT, WEEK_END, WEEK_START, new_work_path
 from ..operators import deadlines, reports, sweep
-from ..sources import csv_export, store, tables
+from ..sources import store, tables
 from .sql_fragments import CLASSIFIED_REPORTS_CTE, ZONE_VERSIONS_CTE, with_ctes
-from .store import STORE_CTE, run_report_batch
+from .store import STORE_CTE, deliver_exports, run_report_batch
 
 
 def run_sweep(drones: DataFrame, hot: DataFrame, as_of: datetime, store_dir: str) -> tuple[DataFrame, DataFrame]:
     """Sweep once and write the results; returns the new deadlines and the alerts as written.
 
-    Alerts are written and exported before the deadlines that disarm their
-    drones, so a run that stops in between raises them again and loses none.
+    One commit makes the alerts count together with the deadlines that disarm
+    their drones, so a run that stops in between has raised none. The alerts are
+    exported after it.
     """
+    spark, attempt = drones.sparkSession, store.new_version_name().split("=", 1)[1]
     new_deadlines, alerts = sweep.sweep_missing(drones, hot, as_of)
-    alerts = store.saved_run(alerts, f"{store_dir}/missing")
-    csv_export.export_csv(alerts, "missing", f"{store_dir}/export")
-    return store.saved_version(new_deadlines, f"{store_dir}/deadlines"), alerts
+    added = {"missing": store.append_run(alerts, f"{store_dir}/missing", attempt)}
+    written = {"deadlines": store.write_version(new_deadlines, f"{store_dir}/deadlines")}
+    store.commit(spark, store_dir, f"sweep-{attempt}", written, added)
+    deliver_exports(spark, store_dir)
+    return spark.read.parquet(written["deadlines"]), spark.read.schema(alerts.schema).parquet(added["missing"])
+
+
+def sweep_store(spark: SparkSession, store_dir: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """Sweep the store as its newest commit left it."""
+    held = store.current_tables(spark, store_dir)
+    return run_sweep(spark.read.parquet(held["deadlines"]), spark.read.parquet(held["hot"]), as_of, store_dir)
 
 
 def _week_start_sweep(spark: SparkSession, tables_dir: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
@@ -67,9 +77,8 @@ def sweep_capped_drain(spark: SparkSession, tables_dir: str, as_of: datetime = W
 def week_end_sweep_alerts(spark: SparkSession, tables_dir: str, as_of: datetime = WEEK_END) -> DataFrame:
     """Apply the week's reports to the store, then sweep what that wrote at the week's end."""
     store_dir = new_work_path(spark, "store")
-    written = run_report_batch(spark, tables_dir, store_dir)
-    drones, hot = (spark.read.parquet(written[name]) for name in ("deadlines", "hot"))
-    return run_sweep(drones, hot, as_of, store_dir)[1]
+    run_report_batch(spark, tables_dir, store_dir, exports=False, alerts=False)
+    return sweep_store(spark, store_dir, as_of)[1]
 
 
 def known_drones_silent_all_week(spark: SparkSession, tables_dir: str) -> DataFrame:

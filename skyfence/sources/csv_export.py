@@ -9,11 +9,11 @@ text can be inspected, compared and written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import utc_text
-from ..functions.wkt import point_to_wkt
+from ..functions.wkt import point_to_wkt, wkt_lat, wkt_lon
 
 
 def quoted(c: Column) -> Column:
@@ -78,3 +78,22 @@ def export_csv(df: DataFrame, target: str, outdir: str) -> str:
     folder = f"{outdir.rstrip('/')}/{target}"
     write_lines(lines, folder)
     return folder
+
+
+_LOCATION_FIELDS = "drone_id long, event_time string, location string, drone_speed_mps int, location_is_stale int"
+
+
+def read_location_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Location rows from the export lines in ``folder`` and its sub-folders: ``drone_id, event_timestamp, lon, lat, drone_speed_mps``.
+
+    Times are read as UTC whatever the session's time zone. A line that was
+    delivered twice gives two rows.
+    """
+    lines = spark.read.schema(_LOCATION_FIELDS).options(recursiveFileLookup=True, quote='"', escape='"', mode="FAILFAST").csv(folder)
+    return lines.select(
+        "drone_id",
+        F.concat("event_time", F.lit("Z")).cast("timestamp").alias("event_timestamp"),
+        wkt_lon(F.col("location")).alias("lon"),
+        wkt_lat(F.col("location")).alias("lat"),
+        "drone_speed_mps",
+    )

@@ -57,6 +57,7 @@ JOBS = [
 ]
 ORDERED = [
     (status.status_activity, status.STATUS_ACTIVITY_SQL),
+    (status.current_status, status.CURRENT_STATUS_SQL),
     (status.get_drone, status.GET_DRONE_SQL),
 ]
 SCALES = ["sf0.001", "odd"]
