@@ -68,8 +68,7 @@ def _watch(timeout_us: int):
         last = best.iloc[-1]
         received = int(last.received_us)
         state.update((received, True, int(last.event_us), float(last.lon), float(last.lat), int(last.speed)))
-        # Fires once the clock, in whole milliseconds, is past the deadline.
-        state.setTimeoutTimestamp(max((received + timeout_us) // 1000, state.getCurrentWatermarkMs()))
+        state.setTimeoutTimestamp(max(received + timeout_us, state.getCurrentWatermarkMs()))
 
     return apply
 
@@ -89,7 +88,7 @@ def silences_by_clock(arrivals: DataFrame, timeout: str = SILENCE_TIMEOUT) -> Da
         F.col("longitude").alias("lon"),
         F.col("latitude").alias("lat"),
         F.col("drone_speed_mps").alias("speed"),
-        "_wm_ts",
+        "_clock",
     )
     alerts = rows.groupBy("drone_id").applyInPandasWithState(
         _watch(_interval_us(timeout)), _ALERT, _STATE, "append", GroupStateTimeout.EventTimeTimeout
