@@ -3,7 +3,8 @@
 Each round points every node's larger neighbours, then its smaller ones, at the
 smallest neighbour known, until every component is a star around its smallest
 node. A node with very many links costs no more than its rows: minima are
-pre-aggregated and skewed joins can be split.
+pre-aggregated and written before links are joined with them, so that Spark can
+split the links of one node over many tasks.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from skyfence.llm.staging import staged
 
 def _larger_to_smallest(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("node").alias("other"), F.col("other").alias("node")))
-    smallest = both.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low"))
+    smallest = staged(both.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low")), "smallest")
     return both.join(smallest, "node").where("other > node").select(F.col("other").alias("node"), F.col("low").alias("other"))
 
 
 def _smaller_to_smallest(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("node").agg(F.min("other").alias("low"))
+    smallest = staged(links.groupBy("node").agg(F.min("other").alias("low")), "smallest")
     moved = links.join(smallest, "node").where("other > low").select(F.col("other").alias("node"), F.col("low").alias("other"))
     return moved.unionByName(smallest.select("node", F.col("low").alias("other")))
 
@@ -41,4 +42,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before:
             return current.select("node", F.col("other").alias("component"))
         before = state
-        current = staged(_smaller_to_smallest(_larger_to_smallest(current)).distinct(), "links")
+        current = staged(_smaller_to_smallest(staged(_larger_to_smallest(current), "moved-links")).distinct(), "links")

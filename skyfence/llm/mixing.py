@@ -110,9 +110,15 @@ def plan_mix(
 
 
 def training_order(documents: DataFrame) -> DataFrame:
-    """The documents as they are trained on: repeated as planned, range-sorted by position."""
-    uses = plan_mix(documents).select("doc_id", F.explode("positions").alias("position"))
-    return documents.join(uses, "doc_id").select(*documents.columns, "position").orderBy("position", "doc_id")
+    """The documents as they are trained on: repeated as planned, range-sorted by ``position``.
+
+    That column is added last, in place of one of the documents with its name. Rows
+    that repeat an id are used alike; rows without one are not used.
+    """
+    uses = plan_mix(documents).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("used_id"), F.explode("positions").alias("position"))
+    kept = documents.drop("position")
+    placed = kept.alias("whole").join(uses.alias("uses"), F.col("whole.doc_id") == F.col("uses.used_id"))
+    return placed.select(*(F.col(f"whole.`{c}`") for c in kept.columns), "uses.position").orderBy("position", "doc_id")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

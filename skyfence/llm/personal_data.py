@@ -221,24 +221,25 @@ def personal_spans(documents: DataFrame) -> DataFrame:
 def redact(documents: DataFrame) -> DataFrame:
     """The documents with each stretch of personal data replaced by its kind, as in ``[email]``; all columns stay.
 
-    Where stretches overlap, the first stands for what it covers.
+    Where stretches overlap, the first stands for what it covers. Rows that repeat
+    an id must repeat its text; a null text stays null.
     """
-    columns = documents.columns
-    found = personal_spans(documents).where(F.size("spans") > 0)
-    joined = documents.join(found.withColumnRenamed("doc_id", "found_in"), F.col("doc_id") == F.col("found_in"), "left")
+    found = personal_spans(documents).where(F.size("spans") > 0).dropDuplicates(["doc_id"]).alias("found")
+    joined = documents.alias("whole").join(found, F.col("whole.doc_id") == F.col("found.doc_id"), "left")
 
     def replace(done: Column, s: Column) -> Column:
         here = F.greatest(done["at"], s["start"])
-        text = F.concat(done["text"], F.substring("text", done["at"] + 1, here - done["at"]), F.when(s["end"] > done["at"], F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise(""))
+        text = F.concat(done["text"], F.substring("whole.text", done["at"] + 1, here - done["at"]), F.when(s["end"] > done["at"], F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise(""))
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"), text.alias("text"))
 
     clean = F.aggregate(
-        "spans",
+        "found.spans",
         F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")),
         replace,
-        lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))),
+        lambda done: F.concat(done["text"], F.substring("whole.text", done["at"] + 1, F.length("whole.text"))),
     )
-    return joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean)).select(*columns)
+    text = F.when(F.col("found.spans").isNull(), F.col("whole.text")).otherwise(clean).alias("text")
+    return joined.select(*(text if c == "text" else F.col(f"whole.`{c}`") for c in documents.columns))
 
 
 def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,7 +54,9 @@ def _inputs(documents: DataFrame) -> DataFrame:
 def fit_quality_model(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> PipelineModel | None:
     """Fit on up to ``training_rows`` labelled texts, drawn by a hash of their ids; None unless both labels occur.
 
-    Labels of fold 0 are never used, so that they can measure the model.
+    Labels of fold 0 are never used, so that they can measure the model. Only
+    ``doc_id`` and ``text`` of the documents are read; rows that repeat an id count
+    each.
     """
     known = labels.where(F.col("quality").isNotNull() & (fold_of(F.col("doc_id")) != 0)).select("doc_id", F.col("quality").cast("double"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
@@ -67,7 +69,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, training_rows: in
         VectorAssembler(inputCols=STRUCTURE, outputCol="structure"),
         StandardScaler(inputCol="structure", outputCol="scaled", withMean=True),
         VectorAssembler(inputCols=["word_shares", "scaled"], outputCol="features"),
-        FMClassifier(labelCol="quality", factorSize=FACTORS, maxIter=50, stepSize=0.1, regParam=0.001, seed=7),
+        FMClassifier(labelCol="quality", factorSize=FACTORS, maxIter=150, stepSize=0.1, regParam=0.001, seed=7),
     ]
     return Pipeline(stages=stages).fit(rows)
 
