@@ -24,6 +24,7 @@ HASHED_WORDS = 1 << 11
 FACTORS = 4
 TRAINING_ROWS = 3_000
 LEAST_SCORE = 0.3
+_TRAINING_TASKS = 4
 STRUCTURE = ["length", "word_length", "distinct_words", "distinct_lines", "line_length", "capitals", "symbols", "marks", "digits"]
 
 
@@ -63,6 +64,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, training_rows: in
     rows = staged(_inputs(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")).join(F.broadcast(drawn), "doc_id"), "training")
     if rows.select("quality").distinct().count() < 2:
         return None
+    rows = rows.coalesce(_TRAINING_TASKS)  # every step of the training runs this many tasks over the few rows
     stages = [
         HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_WORDS),
         Normalizer(inputCol="counts", outputCol="word_shares"),
