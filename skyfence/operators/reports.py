@@ -50,12 +50,12 @@ def classify_reports(raw: DataFrame, held_keys: DataFrame | None = None) -> Data
 
     The key window shuffles on the nearly unique (drone_id, event_timestamp), so
     one busy drone is spread over many tasks; the join with the held keys reuses
-    that partitioning.
+    that partitioning. Rows without an event time are spread by their arrival.
     """
-    base = raw.select(*REPORT_COLUMNS).withColumn("reason", report_reason())
+    base = raw.select(*REPORT_COLUMNS).withColumn("reason", report_reason()).withColumn("_at", F.coalesce("event_timestamp", "received_at"))
     # Valid rows sort first, so the first valid row of a key is the one kept.
     # Arrival time only orders exact re-deliveries, keeping the earliest.
-    by_key = Window.partitionBy(*KEY).orderBy(
+    by_key = Window.partitionBy("drone_id", "_at").orderBy(
         F.col("reason").isNotNull(), "longitude", "latitude", "drone_speed_mps", "received_at"
     )
     ranked = base.withColumn(
@@ -65,10 +65,10 @@ def classify_reports(raw: DataFrame, held_keys: DataFrame | None = None) -> Data
         .otherwise(F.lit(None).cast("string")),
     )
     if held_keys is None:
-        return ranked
-    held = held_keys.select(*KEY).distinct().withColumn("_held", F.lit(True))
+        return ranked.drop("_at")
+    held = held_keys.select("drone_id", F.col("event_timestamp").alias("_at")).distinct().withColumn("_held", F.lit(True))
     return (
-        ranked.join(held, KEY, "left")
+        ranked.join(held, ["drone_id", "_at"], "left")
         .withColumn(
             "reason",
             F.when(F.col("reason").isNull() & F.col("_held"), F.lit(DUPLICATE_KEY)).otherwise(F.col("reason")),

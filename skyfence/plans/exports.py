@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import new_work_path
 from ..sources import csv_export
 from .sql_fragments import CLASSIFIED_REPORTS_CTE, ZONE_VERSIONS_CTE, incursions_sql, with_ctes
-from .store import STORE_CTE, week_batch
+from .store import STORE_CTE, run_report_batch, week_batch
 from .sweeps import _NEWEST_RETAINED_CTE, sweep_alerts
 
 
@@ -28,8 +28,10 @@ def export_missing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_archive_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export lines of the rows the batch job moves to the archive."""
-    return _exported(week_batch(spark, tables_dir).archive, "archive")
+    """Export lines of the rows the batch job moves to the archive, as it delivers them."""
+    store_dir = new_work_path(spark, "store")
+    run_report_batch(spark, tables_dir, store_dir, alerts=False)
+    return spark.read.option("recursiveFileLookup", True).text(f"{store_dir}/export/archive").toDF("line")
 
 
 def _wkt_sql(pt: str) -> str:

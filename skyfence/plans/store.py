@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..config import KEEP_PER_DRONE, SILENCE_TIMEOUT, new_work_path
 from ..operators import deadlines, geofence, reports, retention, zones
-from ..schemas import LOCATION_COLUMNS
+from ..schemas import DRONE_LOCATIONS, LOCATION_COLUMNS
 from ..sources import csv_export, store, tables
 from .sql_fragments import CLASSIFIED_REPORTS_CTE, ZONE_VERSIONS_CTE, incursions_sql, with_ctes
 
@@ -186,11 +186,9 @@ def report_batch_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_batch_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows moved out of the hot table, written and exported: all but each drone's 10 newest."""
-    store_dir = new_work_path(spark, "store")
-    moved = store.saved_run(week_batch(spark, tables_dir).archive, f"{store_dir}/archive")
-    csv_export.export_csv(moved, "archive", f"{store_dir}/export")
-    return moved
+    """Rows moved out of the hot table, as the batch job writes and exports them: all but each drone's 10 newest."""
+    written = run_report_batch(spark, tables_dir, new_work_path(spark, "store"), alerts=False)
+    return spark.read.schema(DRONE_LOCATIONS).parquet(written["archive"])
 
 
 def report_batch_deadlines(spark: SparkSession, tables_dir: str) -> DataFrame:
