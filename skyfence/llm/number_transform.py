@@ -1,7 +1,7 @@
 """A number-theoretic transform on rows of integers, and with it exact sums of squared differences.
 
-All arithmetic is modulo the prime 3 * 2**30 + 1, whose products fit 64 bits, so
-results are exact and rows can have up to 2**30 places.
+All arithmetic is modulo the prime 15 * 2**27 + 1. The double of its square fits
+64 bits, so results are exact, and rows can have up to 2**27 places.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from functools import lru_cache
 
 import numpy as np
 
-PRIME = 3 * 2**30 + 1
-_ROOT = 5
+PRIME = 15 * 2**27 + 1
+_ROOT = 31
 _P = np.uint64(PRIME)
 
 

@@ -35,6 +35,22 @@ def test_squared_differences_are_exact():
             assert found[row, offset] == plain % PRIME
 
 
+def test_every_repeat_of_a_block_gives_zero():
+    rng = np.random.default_rng(1)
+    windows = rng.integers(0, PRIME, (385, 512)).astype(np.uint64)
+    blocks = np.stack([windows[offset, offset : offset + 128] for offset in range(385)])
+    row, offset = np.nonzero(squared_differences(blocks, windows) == 0)
+    assert np.array_equal(row, np.arange(385)) and np.array_equal(offset, row)
+
+
+def test_long_periods():
+    rng = random.Random(3)
+    for period in (100, 167, 334, 900):
+        items = [rng.randrange(500) for _ in range(385 + period)]
+        items += [items[385 + i % period] for i in range(4 * period)]
+        assert [tuple(r) for r in find_runs(np.array(items))] == plain_runs(items)
+
+
 def test_runs_match_plain_search():
     rng = random.Random(1)
     for _ in range(600):
