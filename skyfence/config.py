@@ -26,9 +26,6 @@ EARTH_RADIUS_M = 6371008.8
 WEEK_START = datetime(2024, 3, 4, tzinfo=timezone.utc)
 WEEK_END = datetime(2024, 3, 11, tzinfo=timezone.utc)
 
-# Largest row count of a table that may be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "skyfence") -> SparkSession:
     """A session configured the way the jobs expect: UTC, adaptive execution on, UI off."""
