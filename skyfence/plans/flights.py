@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import written_once
+from ..operators.encounters import near_misses
 from ..operators.geofence import find_incursions
 from ..operators.legs import flight_log, with_legs, zone_crossings
 from .intake import valid_locations
@@ -23,6 +24,11 @@ def drone_flight_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flight_log(with_legs(valid), find_incursions(valid, first_load_zones(spark, tables_dir)))
 
 
+def drone_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters of two drones less than 100 metres apart."""
+    return near_misses(valid_locations(spark, tables_dir))
+
+
 _BEARING = (
     "atan2(sin(radians({lon2} - {lon1})) * cos(radians({lat2})), sin(radians({lat2} - {lat1}))"
     " + 2 * sin(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))"
@@ -72,3 +78,28 @@ SELECT l.drone_id, CAST(l.event_timestamp AS DATE) AS day, count(*) AS reports,
 FROM legs l LEFT JOIN alert_days a ON a.drone_id = l.drone_id AND a.day = CAST(l.event_timestamp AS DATE)
 GROUP BY 1, 2"""
 )
+
+# Pairs are looked up by time alone, in slices of 10 seconds.
+DRONE_NEAR_MISSES_SQL = (
+    with_ctes(CLASSIFIED_REPORTS_CTE)
+    + f""",
+fixes AS (
+  SELECT drone_id, event_timestamp AS t, drone_location.lon AS lon, drone_location.lat AS lat,
+         epoch_us(event_timestamp) // 10000000 AS slice
+  FROM valid_reports WHERE NOT (drone_location.lon = 0 AND drone_location.lat = 0)
+),
+copies AS (SELECT * REPLACE (slice + k AS slice) FROM fixes, (VALUES (-1), (0), (1)) AS near(k)),
+conflicts AS (
+  SELECT a.drone_id AS drone_a, b.drone_id AS drone_b, greatest(a.t, b.t) AS met_at,
+         {haversine_sql("a.lon", "a.lat", "b.lon", "b.lat")} AS metres
+  FROM fixes a JOIN copies b ON a.slice = b.slice AND a.drone_id < b.drone_id
+  WHERE abs(epoch_us(a.t) - epoch_us(b.t)) <= 10000000 AND metres < 100
+),
+marked AS (
+  SELECT *, coalesce(met_at > lag(met_at) OVER w + INTERVAL 2 MINUTE, true) AS starts
+  FROM conflicts WINDOW w AS (PARTITION BY drone_a, drone_b ORDER BY met_at)
+),
+numbered AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY drone_a, drone_b ORDER BY met_at) AS encounter FROM marked)
+SELECT drone_a, drone_b, min(met_at) AS started_at, max(met_at) AS ended_at, CAST(floor(min(metres)) AS BIGINT) AS closest_metres
+FROM numbered GROUP BY drone_a, drone_b, encounter"""
+)

@@ -22,6 +22,7 @@ JOBS = [
     (geofencing.zone_change_backtest, geofencing.ZONE_CHANGE_BACKTEST_SQL),
     (flights.unseen_zone_crossings, flights.UNSEEN_ZONE_CROSSINGS_SQL),
     (flights.drone_flight_log, flights.DRONE_FLIGHT_LOG_SQL),
+    (flights.drone_near_misses, flights.DRONE_NEAR_MISSES_SQL),
     (store.report_batch_rejected, store.REPORT_BATCH_REJECTED_SQL),
     (store.report_batch_incursions, store.REPORT_BATCH_INCURSIONS_SQL),
     (store.report_batch_hot, store.REPORT_BATCH_HOT_SQL),
