@@ -1,13 +1,13 @@
 """Find licence notices in documents with MinHash bands over overlapping text windows.
 
-A text's five-word shingles are looked at in windows of ``WINDOW`` shingles that
-start every half window. Each template is compared with only those shingles of a
-window that it has itself, so other licence text beside a notice does not hide
-it. A notice of which most is quoted then lies in
-some window at similarity 0.6 or more to a window of its template, and such a
-pair shares one of ``BANDS`` bands of ``ROWS`` hashes with a probability above
-0.9998. Templates found that way are verified by the exact share of their
-shingles that the text holds.
+Windows of up to ``WINDOW`` five-word shingles are cut from every template, one
+from each shingle on. A text gets windows of the same lengths, one from each of
+its shingles that any template holds; its other shingles cannot match and are left
+out. Windows that share one of ``BANDS`` bands of ``ROWS`` hashes retrieve a
+template, which happens with a probability above 0.9998 at a similarity of 0.6 or
+more. As a text's window starts with the notice and is no longer than it, other
+licence text beside the notice does not lower that similarity. Templates found
+that way are verified by the exact share of their shingles that the text holds.
 """
 
 from __future__ import annotations
@@ -95,17 +95,21 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str] = TEMPLATES, l
     # Filtered only once written: pushed below the expressions above, the filter would repeat them for every word.
     hits = staged(hits, "license-hits").where(F.size("hits") > 0)
 
-    half = WINDOW // 2
-    windows = F.array_distinct(F.flatten(F.transform("hits", lambda p: F.array(F.floor(p["at"] / half), F.floor(p["at"] / half) - 1))))
-    within = F.transform(F.filter("hits", lambda p: F.floor(p["at"] / half).isin(F.col("window"), F.col("window") + 1)), lambda p: p["shingle"])
-    texts = hits.select("doc_id", "hits", F.explode(windows).alias("window")).select("doc_id", within.alias("held"))
+    def windows_of(length: int) -> Column:
+        """From each hit on, the shingles that lie less than ``length`` behind it."""
+
+        def window(first: Column, i: Column) -> Column:
+            near = F.filter(F.slice("hits", i + 1, F.lit(length)), lambda p: p["at"] < first["at"] + length)
+            return F.transform(near, lambda p: p["shingle"])
+
+        return F.transform("hits", window)
+
+    windows = F.concat(*(windows_of(n) for n in sorted({min(len(shingles), WINDOW) for shingles in known.values()})))
+    bands = F.array_distinct(F.flatten(F.transform(windows, _bands)))
     # The templates are a fixed list, so they and their bands are small enough to send everywhere.
-    own = notices.select("license", F.array_distinct("shingles").alias("template"))
-    texts = texts.join(F.broadcast(own), F.arrays_overlap("held", "template"))
-    texts = texts.select("doc_id", "license", F.array_intersect("held", "template").alias("held"))
-    texts = texts.select("doc_id", "license", F.explode(_bands(F.col("held"))).alias("band"))
-    found = texts.join(F.broadcast(pieces), ["license", "band"]).select("doc_id", "license").distinct()
+    found = hits.select("doc_id", F.explode(bands).alias("band")).join(F.broadcast(pieces), "band").select("doc_id", "license").distinct()
 
+    own = notices.select("license", F.array_distinct("shingles").alias("template"))
     held = F.filter("hits", lambda p: F.array_contains("template", p["shingle"]))
     shared = F.size(F.array_distinct(F.transform("held", lambda p: p["shingle"])))
     return (

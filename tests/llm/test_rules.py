@@ -1,5 +1,6 @@
 """Rules, searches and the mix, each against a plain version on made-up rows."""
 
+import random
 import re
 from collections import Counter
 
@@ -96,6 +97,33 @@ def test_adjacent_licences_are_all_found(spark):
     assert found == {(3 + 8 * i + shift, name) for i, names in enumerate(orders) for shift in range(8) for name in names}
 
 
+def test_licences_match_a_count_of_all_shingles(spark):
+    """Made-up texts that quote notices whole, in part, with changed words and next to each other."""
+    rng = random.Random(3)
+    rows = []
+    for _ in range(150):
+        parts = []
+        for name in rng.sample(sorted(TEMPLATES), rng.randint(1, 3)):
+            own = TEMPLATES[name].split()
+            own = own[rng.choice([0, 0, 1, 3]) : len(own) - rng.choice([0, 0, 2])]
+            parts += [w if rng.random() > 0.02 else "changed" for w in own] + ["word"] * rng.choice([0, 0, 2, 30])
+        rows.append(" ".join(parts))
+
+    def shingles(text):
+        own = re.findall(r"[^\W_]+", text.lower())
+        return [tuple(own[i : i + 5]) for i in range(len(own) - 4)]
+
+    expected = {}
+    for i, text in enumerate(rows):
+        held = shingles(text)
+        for name, template in TEMPLATES.items():
+            wanted = set(shingles(template))
+            if (share := len(wanted & set(held)) / len(wanted)) >= 0.8:
+                expected[i + 3, name] = (round(share, 9), min(k for k, x in enumerate(held) if x in wanted))
+    found = {(r.doc_id, r.license): (round(r.containment, 9), r.first_word) for r in scan_licenses(documents(spark, rows)).collect()}
+    assert found == expected and 100 < len(found) and any(share < 1 for share, _ in found.values())
+
+
 def test_blocks_reach_aliases_but_not_allowed_groups(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
