@@ -91,17 +91,20 @@ def _report_cells(location: str) -> Column:
     )
 
 
-def near_zones(rows: DataFrame, zones: DataFrame, position: str = "drone_location", broadcast_row_limit: int = CELL_BROADCAST_ROW_LIMIT) -> DataFrame:
+def near_zones(
+    rows: DataFrame, zones: DataFrame, position: str = "drone_location", broadcast_row_limit: int = CELL_BROADCAST_ROW_LIMIT, same: tuple[str, ...] = ()
+) -> DataFrame:
     """Each row with every zone that shares a grid cell with its ``position``, as a struct ``zone`` of all zone columns.
 
     Every zone that holds the position is among them, once; others must be told
     apart by distance. Rows near no zone are left out, and rows never shuffle
-    while the zone cells are few enough to broadcast.
+    while the zone cells are few enough to broadcast. A row meets only zones that
+    equal it in the columns ``same``.
     """
     cell = ["cell_deg", "lat_cell", "lon_cell"]
-    cells = zone_cells(zones).select(*cell, F.struct(*zones.columns).alias("zone"))
+    cells = zone_cells(zones).select(*cell, *same, F.struct(*zones.columns).alias("zone"))
     cells = _broadcast_checked(cells, broadcast_row_limit)
-    return rows.select("*", F.inline(_report_cells(position))).join(cells, cell).drop(*cell)
+    return rows.select("*", F.inline(_report_cells(position))).join(cells, [*cell, *same]).drop(*cell)
 
 
 def zone_distance_m(position: str = "drone_location", zone: str = "zone") -> Column:

@@ -1,6 +1,7 @@
 """Live early warning: drones that will enter an exclusion zone soon if they keep their course and speed.
 
-Each drone's state is its newest position alone. A report newer than that is a
+Each drone's state is its newest position alone; drones are handled in parts
+(see the fleet module). A report newer than that is a
 move from there, and the drone is assumed to fly on along the same great circle
 at the move's average speed. Zones, widened by the farthest a drone can get in
 the time looked ahead, are looked up in the geofence's grid, so a move is
@@ -24,30 +25,31 @@ from ..functions.geo import bearing, haversine_m, point
 from ..operators.geofence import near_zones
 from ..operators.legs import LONGEST_LEG_SECONDS, MAX_SPEED_MPS
 from ..operators.reports import stream_valid
-from .retention import ARRIVAL_ORDER
+from .fleet import apply_by_part, greatest_so_far, held_rows, hold, records, starts
+from .retention import in_arrival_order
 from .source import read_report_stream, write_batch
 
 LOOK_AHEAD_SECONDS = 60
+# Zones are widened for the fastest drone of a band, so that the many slow ones meet only zones close by.
+SPEED_BANDS_MPS = (5.0, 20.0, float(MAX_SPEED_MPS))
 
-_NEWEST = "event_us long, lon double, lat double"
 _MOVE = "drone_id long, event_us long, lon double, lat double, prev_us long, prev_lon double, prev_lat double"
+_REPORT = np.dtype([("drone_id", "i8"), ("received_us", "i8"), ("event_us", "i8"), ("lon", "f8"), ("lat", "f8"), ("drone_speed_mps", "i4")])
 
 
 def _moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    columns = ["event_us", "lon", "lat"]
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL_ORDER, kind="mergesort")[columns]
-    if state.exists:
-        rows = pd.concat([pd.DataFrame([state.get], columns=columns), rows], ignore_index=True)
-    times = rows["event_us"].to_numpy()
-    newer = np.append(True, times[1:] > np.maximum.accumulate(times)[:-1])
-    path = rows[newer].reset_index(drop=True)
-    last = path.iloc[-1]
-    state.update((int(path["event_us"].iloc[-1]), float(last.lon), float(last.lat)))
-    if len(path) > 1:
-        before = path[:-1].reset_index(drop=True).set_axis(["prev_us", "prev_lon", "prev_lat"], axis=1)
-        found = pd.concat([path[1:].reset_index(drop=True), before], axis=1)
-        found.insert(0, "drone_id", key[0])
-        yield found
+    # The newest position of each drone so far, then its reports.
+    rows = np.concatenate([held_rows(state, _REPORT), in_arrival_order(records(batches, _REPORT))])
+    rows = rows[np.argsort(rows["drone_id"], kind="stable")]
+    # Of equal times the first counts, so that only a later time is greater.
+    newest = greatest_so_far(-np.arange(len(rows)), rows["event_us"], rows["drone_id"])
+    path = rows[newest == np.arange(len(rows))]
+    first = starts(path["drone_id"])
+    hold(state, path[np.append(first[1:], True)])
+    here, before = path[1:][~first[1:]], path[:-1][~first[1:]]
+    if len(here):
+        found = {"drone_id": here["drone_id"], "event_us": here["event_us"], "lon": here["lon"], "lat": here["lat"]}
+        yield pd.DataFrame({**found, "prev_us": before["event_us"], "prev_lon": before["lon"], "prev_lat": before["lat"]})
 
 
 def moves(valid: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def moves(valid: DataFrame) -> DataFrame:
         F.col("latitude").alias("lat"),
         "drone_speed_mps",
     )
-    return rows.groupBy("drone_id").applyInPandasWithState(_moves, _MOVE, _NEWEST, "append", GroupStateTimeout.NoTimeout)
+    return apply_by_part(rows, _moves, _MOVE, GroupStateTimeout.NoTimeout)
 
 
 def zone_warnings(moved: DataFrame, zones: DataFrame, seconds_ahead: int = LOOK_AHEAD_SECONDS) -> DataFrame:
@@ -75,10 +77,12 @@ def zone_warnings(moved: DataFrame, zones: DataFrame, seconds_ahead: int = LOOK_
         moved.withColumn("speed", haversine_m(*before, *here) / seconds)
         .where((seconds <= LONGEST_LEG_SECONDS) & (F.col("speed") > 0) & (F.col("speed") <= MAX_SPEED_MPS))
         .withColumn("reported_location", point("lon", "lat"))
+        .withColumn("band", F.coalesce(*(F.when(F.col("speed") <= b, F.lit(b)) for b in SPEED_BANDS_MPS)))
     )
     radius = F.col("location_exclusion_zone_radius_m")
-    wide = zones.where(radius > 0).withColumn("radius", radius)
-    wide = wide.withColumn("location_exclusion_zone_radius_m", radius.cast("double") + MAX_SPEED_MPS * seconds_ahead + 5)  # a few metres for rounding
+    wide = zones.where(radius > 0).withColumn("radius", radius).withColumn("band", F.explode(F.array(*map(F.lit, SPEED_BANDS_MPS))))
+    wide = wide.withColumn("location_exclusion_zone_radius_m", radius.cast("double") + F.col("band") * seconds_ahead + 5)  # a few metres for rounding
+    in_reach_m = F.col("zone.radius") + F.col("speed") * seconds_ahead + 5
 
     centre = F.col("zone.lon"), F.col("zone.lat")
     away, reach = F.col("away") / EARTH_RADIUS_M, F.col("zone.radius") / EARTH_RADIUS_M
@@ -93,8 +97,11 @@ def zone_warnings(moved: DataFrame, zones: DataFrame, seconds_ahead: int = LOOK_
     slack = 1e-12
     to_edge = F.greatest(F.pmod(abeam - half + slack, F.lit(2 * math.pi)) - slack, F.lit(0.0))
     return (
-        near_zones(flying, wide, "reported_location")
+        near_zones(flying, wide, "reported_location", same=("band",))
+        # The difference in latitude alone rules out most zones, before any distance is computed.
+        .where(F.radians(F.abs(F.col("lat") - F.col("zone.lat"))) * EARTH_RADIUS_M < in_reach_m)
         .withColumn("away", haversine_m(*here, *centre))
+        .where(F.col("away") < in_reach_m)
         .where((F.col("away") >= F.col("zone.radius")) & (inside > 0))
         .withColumn("seconds_to_entry", to_edge * EARTH_RADIUS_M / F.col("speed"))
         .where(F.col("seconds_to_entry") < seconds_ahead)

@@ -1,11 +1,47 @@
 """State functions serve many drones in one call."""
 
 import numpy as np
+import pandas as pd
 
-from skyfence.streaming import silence
+from skyfence.streaming import approach, fleet, retention, silence
+
+
+class State:
+    """Stands in for Spark's group state."""
+
+    exists = hasTimedOut = False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def setTimeoutTimestamp(self, time):
+        self.timeout = time
+
+
+def _rows(dtype, *rows):
+    return iter([pd.DataFrame(np.array(list(rows), dtype))])
+
+
+def test_one_call_keeps_the_newest_of_each_drone():
+    dtype, state = retention._REPORT, State()
+    keep = retention._keep_newest(1)
+    list(keep((0,), _rows(dtype, (1, 10, 0, 0, 5, False, 10), (2, 50, 0, 0, 5, False, 11)), state))
+    (found,) = keep((0,), _rows(dtype, (2, 40, 0, 0, 5, False, 20), (1, 20, 0, 0, 5, False, 21)), state)
+    assert sorted(zip(found.drone_id, found.event_us, found.delta)) == [(1, 10, -1), (1, 20, 1), (2, 40, -1), (2, 40, 1)]
+    assert fleet.held_rows(state, retention.HELD)[["drone_id", "event_us"]].tolist() == [(1, 20), (2, 50)]
 
 
 def test_one_call_merges_the_sessions_of_each_drone():
     rows = np.array([(1, 0, 5, 0, 0, 1), (2, 7, 7, 0, 0, 2), (1, 9, 9, 0, 0, 3), (1, 20, 20, 0, 0, 4), (1, 9, 9, -1, 0, 5)], silence.SESSION)
     merged = silence.merge_sessions(rows, 5)
     assert merged[["drone_id", "first_us", "event_timestamp", "drone_speed_mps"]].tolist() == [(1, 0, 9, 5), (1, 20, 20, 4), (2, 7, 7, 2)]
+
+
+def test_one_call_finds_the_moves_of_each_drone():
+    dtype, state = approach._REPORT, State()
+    list(approach._moves((0,), _rows(dtype, (1, 1, 10, 0, 0, 5), (2, 2, 10, 0, 0, 5)), state))
+    (found,) = approach._moves((0,), _rows(dtype, (2, 3, 10, 1, 1, 5), (1, 4, 30, 0, 0, 5), (1, 5, 20, 0, 0, 5), (2, 6, 11, 0, 0, 5)), state)
+    assert found[["drone_id", "prev_us", "event_us"]].values.tolist() == [[1, 10, 30], [2, 10, 11]]
