@@ -8,7 +8,7 @@ fleet is quiet, the folder gets heartbeats: rows with nothing but
 ahead of reports that wait to be read, also after a stop or a long backlog.
 
 Each drone's state is its last arrival, whether it is armed, and its newest
-position. Which reports share a micro-batch does not change the alerts.
+position; drones are handled in parts (see the fleet module). Which reports share a micro-batch does not change the alerts.
 """
 
 from __future__ import annotations
@@ -27,48 +27,45 @@ from ..functions.geo import point
 from ..functions.validation import report_reason
 from ..schemas import POSITION_REPORTS
 from ..sources.csv_export import location_lines
+from .fleet import apply_by_part, greatest_so_far, held_rows, hold, records, starts
 from .silence import _interval_us, with_clock
 from .source import read_report_stream, write_batch
 
-_STATE = "received_us long, armed boolean, event_us long, lon double, lat double, speed int"
 _ALERT = "drone_id long, received_us long, event_us long, lon double, lat double, speed int"
-_COLUMNS = ["received_us", "event_us", "lon", "lat", "speed"]
+# A drone's last arrival, whether it is armed, and its newest position.
+_REPORT = np.dtype([("drone_id", "i8"), ("received_us", "i8"), ("event_us", "i8"), ("lon", "f8"), ("lat", "f8"), ("speed", "i4"), ("armed", "?")])
 
 
 def _watch(timeout_us: int):
-    def alert(drone: int, rows: pd.DataFrame) -> pd.DataFrame:
-        return rows[_COLUMNS].assign(drone_id=drone)[["drone_id", *_COLUMNS]]
-
     def apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if pd.isna(key[0]):
-            return  # heartbeats
-        held, armed = None, False
-        if state.exists:
-            received, armed, *newest = state.get
-            held = pd.DataFrame([[received, *newest]], columns=_COLUMNS)
-        if state.hasTimedOut:
-            yield alert(key[0], held)
-            state.update((received, False, *newest))
+        clock_us = state.getCurrentWatermarkMs()  # in microseconds, see with_clock
+        held = held_rows(state, _REPORT)
+        new = records(() if state.hasTimedOut else batches, _REPORT)
+        new = new[new["armed"]]  # without heartbeats and rejected rows
+        new = new[np.argsort(new["received_us"], kind="stable")]
+        rows = np.concatenate([held, new])
+        if not len(rows):
             return
-        rows = pd.concat([*([] if held is None else [held]), *(b[_COLUMNS] for b in batches)], ignore_index=True)
-        if held is not None:
-            rows["received_us"] = rows["received_us"].clip(lower=received)
-        rows = rows.sort_values("received_us", kind="stable", ignore_index=True)
+        order = np.argsort(rows["drone_id"], kind="stable")
+        rows, reported = rows[order], order >= len(held)
+        first = starts(rows["drone_id"])
+        last = np.append(first[1:], True)
+        # No report arrives before those that the drone's state already counts.
+        received = np.maximum(rows["received_us"], rows["received_us"][first][np.cumsum(first) - 1])
         # The newest position so far, at each arrival; of equal times the smallest position.
-        newest_last = np.lexsort((-rows["speed"], -rows["lat"], -rows["lon"], rows["event_us"]))
-        rank = np.empty(len(rows), int)
-        rank[newest_last] = np.arange(len(rows))
-        best = rows.iloc[newest_last[np.maximum.accumulate(rank)]].reset_index(drop=True)
-        best["received_us"] = rows["received_us"]
-        silent = np.append(np.diff(rows["received_us"]) > timeout_us, False)
-        if held is not None and not armed:
-            silent[0] = False
+        rows_so_far = rows[greatest_so_far(-rows["speed"], -rows["lat"], -rows["lon"], rows["event_us"], rows["drone_id"])]
+        rows_so_far["received_us"], rows_so_far["armed"] = received, rows["armed"]
+        silent = np.append(received[1:] - received[:-1] > timeout_us, False)
+        # A drone that sent nothing is silent once the clock has passed its deadline.
+        silent[last] = ~reported[last] & (received[last] + timeout_us < clock_us)
+        silent &= rows["armed"]
         if silent.any():
-            yield alert(key[0], best[silent])
-        last = best.iloc[-1]
-        received = int(last.received_us)
-        state.update((received, True, int(last.event_us), float(last.lon), float(last.lat), int(last.speed)))
-        state.setTimeoutTimestamp(max(received + timeout_us, state.getCurrentWatermarkMs()))
+            yield pd.DataFrame(rows_so_far[silent]).drop(columns="armed")
+        rows_so_far["armed"] &= ~silent
+        now = rows_so_far[last]
+        hold(state, now)
+        if now["armed"].any():
+            state.setTimeoutTimestamp(max(int(now["received_us"][now["armed"]].min()) + timeout_us, clock_us))
 
     return apply
 
@@ -80,19 +77,23 @@ def silences_by_clock(arrivals: DataFrame, timeout: str = SILENCE_TIMEOUT) -> Da
     are its newest position among the reports received until then. Rows that fail
     validation count for the clock only.
     """
-    valid = report_reason().isNull()
     rows = with_clock(arrivals, "received_at").select(
-        F.when(valid, F.col("drone_id")).alias("drone_id"),
         F.unix_micros("received_at").alias("received_us"),
-        F.unix_micros("event_timestamp").alias("event_us"),
-        F.col("longitude").alias("lon"),
-        F.col("latitude").alias("lat"),
-        F.col("drone_speed_mps").alias("speed"),
+        # Rows that only count for the clock have no NULL either, as pandas would turn whole numbers beside one into floats.
+        *(
+            F.coalesce(value, F.lit(0)).alias(name)
+            for name, value in {
+                "drone_id": F.col("drone_id"),
+                "event_us": F.unix_micros("event_timestamp"),
+                "lon": F.col("longitude"),
+                "lat": F.col("latitude"),
+                "speed": F.col("drone_speed_mps"),
+            }.items()
+        ),
+        report_reason().isNull().alias("armed"),
         "_clock",
     )
-    alerts = rows.groupBy("drone_id").applyInPandasWithState(
-        _watch(_interval_us(timeout)), _ALERT, _STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    alerts = apply_by_part(rows, _watch(_interval_us(timeout)), _ALERT, GroupStateTimeout.EventTimeTimeout)
     return alerts.select(
         "drone_id",
         F.timestamp_micros("received_us").alias("last_received_at"),
