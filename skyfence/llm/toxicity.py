@@ -30,7 +30,6 @@ from skyfence.llm.text_arrays import Texts, mix, text_slices
 ORDER = 5
 DISCOUNT = 0.75
 CALIBRATION_FOLD = 1
-TRAINING_LABELS = 20_000
 _SPACE = ord(" ")
 _CONTEXT_MARK = 1 << 60
 _LABELS = ("toxic", "ordinary")
@@ -205,12 +204,11 @@ def _evidence(documents: DataFrame, table) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, mean double, peak double")
 
 
-def toxicity_scores(documents: DataFrame, labels: DataFrame, training_labels: int = TRAINING_LABELS) -> DataFrame:
+def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Probability that each text is toxic, learnt from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Up to ``training_labels`` labels, drawn by a hash of their ids, are used:
-    those of folds 2 to 4 for the character counts of both classes, those of
-    fold 1 for the curve, none of fold 0. The shared counts come from all texts. Null labels are ignored. With no
+    All labels of folds 2 to 4 are used for the character counts of both classes,
+    all those of fold 1 for the curve, none of fold 0. The shared counts come from all texts. Null labels are ignored. With no
     toxic or no ordinary text to fit the curve on, every text scores the share
     of toxic ones, 0 if there are none. Null and empty texts have no evidence
     either way. One row per row of ``documents``: ``doc_id``, ``score``.
@@ -218,15 +216,14 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, training_labels: in
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     known = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"))
     fold = fold_of(F.col("doc_id"))
-    drawn = staged(known.where(fold > 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_labels), "labels")
-    training = texts.join(F.broadcast(drawn.where(fold > CALIBRATION_FOLD)), "doc_id").select("text", "toxic")
+    training = texts.join(known.where(fold > CALIBRATION_FOLD), "doc_id").select("text", "toxic")
     counts = training.mapInArrow(_count_runs, "run long, toxic long, n long").groupBy("run").agg(
         F.sum(F.col("n") * F.col("toxic")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary")
     )
     table = documents.sparkSession.sparkContext.broadcast(RatioTable.collect(log_ratios(counts, shared_chances(texts))))
 
     features = VectorAssembler(inputCols=["mean", "peak"], outputCol="features")
-    judged = F.broadcast(drawn.where(fold == CALIBRATION_FOLD))
+    judged = known.where(fold == CALIBRATION_FOLD)
     samples = staged(_evidence(texts.join(judged, "doc_id", "left_semi"), table).join(judged, "doc_id"), "calibration")
     share = samples.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
     evidence = _evidence(texts, table)

@@ -59,3 +59,13 @@ def test_shared_chances_follow_what_comes_before(spark):
     found = {chr(r.run): r.chance for r in shared_chances(documents(spark, ["ab cb", None, "", "b", "aa"])).collect()}
     # b follows a, c and a space; a follows a space and a; one more counts for each.
     assert np.isclose(found["b"] / found["z"], 4) and np.isclose(found["a"] / found["z"], 3) and np.isclose(sum(found.values()), 1)
+
+
+def test_toxicity_learns_from_every_label(spark):
+    # Made-up texts; the few toxic ones come last by a hash of their ids.
+    docs = spark.range(1, 30_001).selectExpr("id AS doc_id", "xxhash64(id) > 9100000000000000000 AS last").selectExpr(
+        "doc_id", "IF(last, 'you zqx xqz', 'a calm day') AS text", "int(last) AS toxic"
+    )
+    scores = toxicity_scores(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).join(docs, "doc_id")
+    assert scores.where("toxic = 1").count() > 50
+    assert scores.where("(score >= 0.5) != (toxic = 1)").count() == 0
