@@ -45,3 +45,15 @@ def test_one_call_finds_the_moves_of_each_drone():
     list(approach._moves((0,), _rows(dtype, (1, 1, 10, 0, 0, 5), (2, 2, 10, 0, 0, 5)), state))
     (found,) = approach._moves((0,), _rows(dtype, (2, 3, 10, 1, 1, 5), (1, 4, 30, 0, 0, 5), (1, 5, 20, 0, 0, 5), (2, 6, 11, 0, 0, 5)), state)
     assert found[["drone_id", "prev_us", "event_us"]].values.tolist() == [[1, 10, 30], [2, 10, 11]]
+
+
+def test_one_call_moves_the_watermark_after_each_hour():
+    dtype, state = silence._REPORT, State()
+    detect = silence._detect(5, 10)
+    # Drone, event time, position, speed, arrival and its hour; then what the fleet's latest report of each hour was.
+    reports = [(1, 1, 0, 0, 3, 2, 0, False), (1, 2, 0, 0, 3, 50, 1, False), (1, 40, 0, 0, 3, 51, 1, False)]
+    told = [(0, 30, 0, 0, 0, 0, 0, True), (0, 40, 0, 0, 0, 0, 1, True)]
+    found = pd.concat(detect((0,), _rows(dtype, *reports, *told), state))
+    assert found[["kind", "event_timestamp", "watermark"]].values.tolist() == [["alert", 1, 0], ["late", 2, 20]]
+    (found,) = detect((0,), _rows(dtype, (0, 55, 0, 0, 0, 0, 2, True)), state)
+    assert found[["kind", "event_timestamp"]].values.tolist() == [["alert", 40]]
