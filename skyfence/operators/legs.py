@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..config import EARTH_RADIUS_M
 from ..functions.geo import arc_distance_m, haversine_m, midpoint
 from ..functions.timeutil import utc_date
 from .geofence import near_zones
@@ -58,8 +59,12 @@ def zone_crossings(legs: DataFrame, zones: DataFrame) -> DataFrame:
         .withColumns({"radius": radius, "half": F.explode(F.array(*(F.lit(m) for m in _HALF_LENGTHS_M)))})
         .withColumn("location_exclusion_zone_radius_m", F.col("radius").cast("double") + F.col("half") + 5)  # a few metres for rounding
     )
-    near = near_zones(paths, wide, "middle").where(F.col("zone.half") == F.col("half"))
+    near = near_zones(paths, wide, "middle", same=("half",))
     lon, lat, radius = F.col("zone.lon"), F.col("zone.lat"), F.col("zone.radius")
+    # The difference in latitude rules out most zones before any distance is computed, the distance from the middle most others.
+    in_reach_m = radius + F.col("metres") / 2 + 5
+    near = near.where(F.radians(F.abs(F.col("middle.lat") - lat)) * EARTH_RADIUS_M < in_reach_m)
+    near = near.where(haversine_m(F.col("middle.lon"), F.col("middle.lat"), lon, lat) < in_reach_m)
     for end in ends:
         near = near.where(haversine_m(*end, lon, lat) >= radius)
     return (

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import datetime, timedelta, timezone
 
 from skyfence.config import EARTH_RADIUS_M
@@ -80,3 +81,10 @@ def test_only_legs_a_drone_can_fly_count(spark):
         (2, 1, 60.0, 0, 0),
     ]
     assert str(log[1].day) == "2024-03-04"
+
+
+def test_legs_meet_only_zones_widened_for_their_length(spark):
+    legs = with_legs(reports(spark, [(1, 0, 10.0, 9.99), (1, 120, 10.0, 10.01)]))
+    plan = zone_crossings(legs, spark.createDataFrame([("Here", 10.0, 10.0, 500)], ZONE))._jdf.queryExecution().optimizedPlan().toString()
+    (joined,) = (line for line in plan.splitlines() if "Join Inner" in line and "lat_cell#" in line)
+    assert re.search(r"\(half#\d+ = half#\d+\)", joined)
