@@ -3,8 +3,8 @@
 Reports are compared only within boxes of space and time. Space is cut in three
 dimensions, through the Earth, so that boxes have the same size everywhere and
 neither the date line nor the poles need a rule of their own. Each report lies in
-one box; a copy of it goes to every other box that its reach touches, which finds
-each pair of nearby reports exactly once, by a plain equi-join.
+one box; a copy of it goes to every box that its reach touches from its own time on,
+which finds each pair of nearby reports by a plain equi-join.
 """
 
 from __future__ import annotations
@@ -48,29 +48,35 @@ def conflicts(locations: DataFrame, metres: float = CLOSE_METRES, seconds: float
     Reports at exactly (0, 0) are missing position fixes and are left out.
     """
     fixed = locations.where("NOT (drone_location.lon = 0 AND drone_location.lat = 0)")
-    rows = written_once(_placed(fixed), "placed")
+    rows = _placed(written_once(fixed.select("drone_id", "event_timestamp", "drone_location"), "fixed"))
     # A little more than the reach, for rounding; a straight line is never longer than the way over the ground.
     reach = {"t": seconds + 0.001, "x": metres + 0.01, "y": metres + 0.01, "z": metres + 0.01}
 
     def box(at, axis: str):
         return F.floor(at / (_REACHES_PER_BOX * reach[axis]))
 
-    columns = ["drone_id", "event_timestamp", "lon", "lat"]
-    home = rows.select(F.struct(*columns).alias("a"), *(box(F.col(c), c).alias(c) for c in _BOX))
-    copies = rows.select(F.struct(*columns).alias("b"), *_BOX)
+    def columns(side: str):
+        return [F.col(c).alias(f"{side}_{c}") for c in ("drone_id", "event_timestamp", "lon", "lat")]
+
+    # One number stands for a box. Should two boxes share it, their reports are compared in vain, or once more.
+    number = F.xxhash64(*_BOX).alias("box")
+    home = rows.withColumns({c: box(F.col(c), c) for c in _BOX}).select(number, *columns("a"))
+    copies = rows
     for c in _BOX:
-        copies = copies.withColumn(c, F.explode(F.sequence(box(F.col(c) - reach[c], c), box(F.col(c) + reach[c], c))))
-    apart = haversine_m(F.col("a.lon"), F.col("a.lat"), F.col("b.lon"), F.col("b.lat"))
-    between = F.abs(F.unix_micros("a.event_timestamp") - F.unix_micros("b.event_timestamp"))
+        # The earlier report of a pair meets the later one in the latter's box.
+        first = F.col(c) if c == "t" else F.col(c) - reach[c]
+        copies = copies.withColumn(c, F.explode(F.sequence(box(first, c), box(F.col(c) + reach[c], c))))
+    copies = copies.select(number, *columns("b"))
+    later = F.unix_micros("a_event_timestamp") - F.unix_micros("b_event_timestamp")
     return (
-        home.join(copies, _BOX)
-        .where((F.col("a.drone_id") < F.col("b.drone_id")) & (between <= int(seconds * 1_000_000)))
-        .withColumn("metres", apart)
+        home.join(copies, "box")
+        .where((F.col("a_drone_id") != F.col("b_drone_id")) & later.between(0, int(seconds * 1_000_000)))
+        .withColumn("metres", haversine_m(F.col("a_lon"), F.col("a_lat"), F.col("b_lon"), F.col("b_lat")))
         .where(F.col("metres") < metres)
         .groupBy(
-            F.col("a.drone_id").alias("drone_a"),
-            F.col("b.drone_id").alias("drone_b"),
-            F.greatest("a.event_timestamp", "b.event_timestamp").alias("at"),
+            F.least("a_drone_id", "b_drone_id").alias("drone_a"),
+            F.greatest("a_drone_id", "b_drone_id").alias("drone_b"),
+            F.col("a_event_timestamp").alias("at"),
         )
         .agg(F.min("metres").alias("metres"))
     )

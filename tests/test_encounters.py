@@ -53,3 +53,9 @@ def test_limits_of_an_encounter(spark):
     assert [(r.drone_a, r.drone_b, r.closest_metres) for r in found] == [(3, 7, 0), (3, 7, 99)]
     assert seconds == [[10, 130], [250.001, 250.001]]
     assert near_misses(reports(spark, rows[:0])).count() == 0
+
+
+def test_reports_meet_by_one_number_for_their_box(spark):
+    plan = conflicts(reports(spark, [(1, 0, 0.5, 51.0), (2, 5, 0.5, 51.0)]))
+    joined = [line for line in plan._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert len(joined) == 1 and "(box#" in joined[0] and "(x#" not in joined[0]
