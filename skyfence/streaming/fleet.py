@@ -22,6 +22,9 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 # Fixed by the state that a checkpoint holds.
 PARTS = 256
 
+# Elements of an array that leaves Python. Spark collects 10,000 rows before it sends them on, so this bounds what a task holds.
+ELEMENTS_PER_ROW = 64
+
 
 def part_of(drone_id: str) -> Column:
     return F.pmod(F.hash(drone_id), F.lit(PARTS))
@@ -31,7 +34,7 @@ def apply_by_part(rows: DataFrame, function: Callable, output: StructType | str,
     """``function`` applied to each part of the drones, with a state read by ``held_rows`` and written by ``hold``.
 
     The part follows from ``drone_id``, unless the column ``part`` names it.
-    Each table that it yields leaves Python as one row of arrays, since Spark
+    The tables that it yields leave Python as rows of short arrays, since Spark
     spends far more on a row from a state function than on an array's element.
     """
     fields = StructType.fromDDL(output) if isinstance(output, str) else output
@@ -39,13 +42,20 @@ def apply_by_part(rows: DataFrame, function: Callable, output: StructType | str,
 
     def apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         for found in function(key, batches, state):
-            yield pd.DataFrame({name: [found[name].to_numpy()] for name in found})
+            yield in_short_arrays(found)
 
     parts = rows.withColumn("_part", F.col(part) if part else part_of("drone_id"))
     found = parts.groupBy("_part").applyInPandasWithState(apply, arrays, "held binary", "append", timeout)
     return found.select(F.inline(F.arrays_zip(*arrays.names)))
 
 
+def in_short_arrays(found: pd.DataFrame) -> pd.DataFrame:
+    """The same table with up to ``ELEMENTS_PER_ROW`` rows in each row, as arrays."""
+    starts_at = range(0, len(found), ELEMENTS_PER_ROW)
+    columns = {name: found[name].to_numpy() for name in found}
+    return pd.DataFrame({name: [values[i : i + ELEMENTS_PER_ROW] for i in starts_at] for name, values in columns.items()})
+
+
 def held_rows(state: GroupState, dtype: np.dtype) -> np.ndarray:
     """The part's rows that earlier micro-batches left in the state."""
     return np.frombuffer(bytes(state.get[0]) if state.exists else b"", dtype)

@@ -57,3 +57,10 @@ def test_one_call_moves_the_watermark_after_each_hour():
     assert found[["kind", "event_timestamp", "watermark"]].values.tolist() == [["alert", 1, 0], ["late", 2, 20]]
     (found,) = detect((0,), _rows(dtype, (0, 55, 0, 0, 0, 0, 2, True)), state)
     assert found[["kind", "event_timestamp"]].values.tolist() == [["alert", 40]]
+
+
+def test_results_leave_in_short_arrays():
+    found = pd.DataFrame({"drone_id": range(1000), "lon": 0.5})
+    rows = fleet.in_short_arrays(found)
+    assert max(map(len, rows.drone_id)) <= 64
+    assert np.concatenate(rows.drone_id).tolist() == list(range(1000)) and sum(map(len, rows.lon)) == 1000
