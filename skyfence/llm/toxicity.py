@@ -215,15 +215,16 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     known = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"))
+    # There are as many labels as texts, so they are dealt over the tasks, never sent whole to each.
     fold = fold_of(F.col("doc_id"))
-    training = texts.join(known.where(fold > CALIBRATION_FOLD), "doc_id").select("text", "toxic")
+    training = texts.join(known.where(fold > CALIBRATION_FOLD).hint("shuffle_hash"), "doc_id").select("text", "toxic")
     counts = training.mapInArrow(_count_runs, "run long, toxic long, n long").groupBy("run").agg(
         F.sum(F.col("n") * F.col("toxic")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary")
     )
     table = documents.sparkSession.sparkContext.broadcast(RatioTable.collect(log_ratios(counts, shared_chances(texts))))
 
     features = VectorAssembler(inputCols=["mean", "peak"], outputCol="features")
-    judged = known.where(fold == CALIBRATION_FOLD)
+    judged = known.where(fold == CALIBRATION_FOLD).hint("shuffle_hash")
     samples = staged(_evidence(texts.join(judged, "doc_id", "left_semi"), table).join(judged, "doc_id"), "calibration")
     share = samples.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
     evidence = _evidence(texts, table)
