@@ -64,3 +64,11 @@ def test_results_leave_in_short_arrays():
     rows = fleet.in_short_arrays(found)
     assert max(map(len, rows.drone_id)) <= 64
     assert np.concatenate(rows.drone_id).tolist() == list(range(1000)) and sum(map(len, rows.lon)) == 1000
+
+
+def test_events_of_many_hours_leave_together():
+    # One report an hour: each silence ends with the next hour, and a repeat of the first report is late from then on.
+    reports = [(1, 100 * h, 0, 0, 3, h, h, False) for h in range(50)] + [(1, 0, 0, 0, 3, h, h, False) for h in range(2, 50)]
+    alerts, late = silence._detect(5, 10)((0,), _rows(silence._REPORT, *reports), State())
+    assert sorted(alerts.event_timestamp) == [100 * h for h in range(49)]
+    assert sorted(zip(late.received_at, late.watermark)) == [(h, 100 * (h - 1) - 10) for h in range(2, 50)]
