@@ -4,7 +4,7 @@ The zone list is small and fixed in size, the reports are the big side. Each
 zone is expanded into the grid cells its circle can touch, on the finest of a
 few grids whose cells are not small against the circle, so even a zone of
 continental size has at most about a thousand cells. Each report computes its
-cell on every grid. The join is then an equi-join on the cell, broadcast when
+cell on every grid that has zones. The join is then an equi-join on the cell, broadcast when
 the expanded zone table is proven small, followed by the exact haversine test.
 Compared with a nested-loop join against every zone, a report is only tested
 against the few zones near it, and no report is ever shuffled for the geofence.
@@ -76,19 +76,20 @@ def zone_cells(zones: DataFrame) -> DataFrame:
     )
 
 
-def _broadcast_checked(df: DataFrame, row_limit: int) -> DataFrame:
+def _broadcast_checked(cells: DataFrame, row_limit: int) -> tuple[DataFrame, list[float]]:
     """The zone cell table as a broadcast side when a small job counts at most
-    ``row_limit`` rows in it, otherwise as a distributed (shuffled) side."""
-    return df if df.limit(row_limit + 1).count() > row_limit else F.broadcast(df)
+    ``row_limit`` rows in it, otherwise as a distributed (shuffled) side; and the
+    grids that it may use."""
+    found = cells.limit(row_limit + 1).agg(F.count("*").alias("rows"), F.collect_set("cell_deg").alias("grids")).first()
+    return (cells, list(GRIDS_DEG)) if found.rows > row_limit else (F.broadcast(cells), sorted(found.grids) or list(GRIDS_DEG[:1]))
 
 
-def _report_cells(location: str) -> Column:
-    """The cell of a position on each grid."""
+def _with_cells(rows: DataFrame, location: str, grids: list[float]) -> DataFrame:
+    """Each row with the cell of its position on each grid, as a row of its own."""
     lat, lon = F.col(f"{location}.lat"), F.col(f"{location}.lon")
-    grids = [F.lit(deg) for deg in GRIDS_DEG]
-    return F.array(
-        *(F.struct(g.alias("cell_deg"), _cell(lat, g).alias("lat_cell"), _cell(lon, g).alias("lon_cell")) for g in grids)
-    )
+    cells = [[g.alias("cell_deg"), _cell(lat, g).alias("lat_cell"), _cell(lon, g).alias("lon_cell")] for g in map(F.lit, grids)]
+    # Zones of like size share a grid, and then rows need not be multiplied.
+    return rows.select("*", *cells[0]) if len(cells) == 1 else rows.select("*", F.inline(F.array(*(F.struct(*c) for c in cells))))
 
 
 def near_zones(
@@ -103,8 +104,8 @@ def near_zones(
     """
     cell = ["cell_deg", "lat_cell", "lon_cell"]
     cells = zone_cells(zones).select(*cell, *same, F.struct(*zones.columns).alias("zone"))
-    cells = _broadcast_checked(cells, broadcast_row_limit)
-    return rows.select("*", F.inline(_report_cells(position))).join(cells, [*cell, *same]).drop(*cell)
+    cells, grids = _broadcast_checked(cells, broadcast_row_limit)
+    return _with_cells(rows, position, grids).join(cells, [*cell, *same]).drop(*cell)
 
 
 def zone_distance_m(position: str = "drone_location", zone: str = "zone") -> Column:

@@ -135,3 +135,11 @@ def test_versioned_zones_apply_by_event_time(spark):
     valid, _ = reports.reject_reports(raw(spark, rows))
     got = geofence.find_incursions(valid, versions).select(F.col("event_timestamp")).collect()
     assert [r.event_timestamp.replace(tzinfo=None) for r in got] == [after.replace(tzinfo=None)]
+
+
+def test_reports_are_not_multiplied_when_zones_share_a_grid(spark, capsys):
+    here = spark.sql("SELECT named_struct('lon', -0.1436013D, 'lat', 51.5013606D) AS drone_location")
+    near = geofence.near_zones(here, seed(spark))
+    near.explain()
+    assert "inline(" not in capsys.readouterr().out
+    assert "Buckingham Palace" in [r.zone.location_name for r in near.collect()]
