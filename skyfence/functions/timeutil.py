@@ -30,7 +30,7 @@ def utc_date(c: Column | str) -> Column:
 
 def utc_text(c: Column | str) -> Column:
     """The UTC time as ``yyyy-MM-dd HH:mm:ss.SSS``, cut to milliseconds."""
-    seconds = (F.unix_micros(_col(c)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
-    zoneless = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
-    text = zoneless.cast("string")
-    return F.left(F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 23, "0"), F.lit(23))
+    # Whole seconds, as a time without a zone writes no fraction for them.
+    seconds = F.timestamp_add("SECOND", F.unix_seconds(_col(c)), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    millis = F.pmod(F.unix_millis(_col(c)), F.lit(1_000)).cast("string")
+    return F.concat(seconds.cast("string"), F.lit("."), F.lpad(millis, 3, "0"))

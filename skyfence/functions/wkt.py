@@ -26,7 +26,10 @@ def wkt_lat(wkt: Column) -> Column:
 
 
 def format_coordinate(x: Column) -> Column:
-    return F.call_function("format_number", x, F.lit(COORDINATE_FORMAT))
+    text = x.cast("string")
+    # A number's own text is the same unless it has an exponent or more than 12 decimals, and is far cheaper.
+    plain = (F.length(text) <= 14) & F.abs(x).between(0.001, 1000.0)
+    return F.when(plain, text).otherwise(F.call_function("format_number", x, F.lit(COORDINATE_FORMAT)))
 
 
 def point_to_wkt(pt: Column) -> Column:

@@ -18,7 +18,7 @@ from ..functions.wkt import point_to_wkt, wkt_lat, wkt_lon
 
 def quoted(c: Column) -> Column:
     text = c.cast("string")
-    return F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
 def _optional(c: Column) -> Column:
