@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from skyfence.streaming import approach, fleet, retention, silence
 
@@ -72,3 +73,13 @@ def test_events_of_many_hours_leave_together():
     alerts, late = silence._detect(5, 10)((0,), _rows(silence._REPORT, *reports), State())
     assert sorted(alerts.event_timestamp) == [100 * h for h in range(49)]
     assert sorted(zip(late.received_at, late.watermark)) == [(h, 100 * (h - 1) - 10) for h in range(2, 50)]
+
+
+def test_reports_of_a_part_enter_together():
+    times = [None, *range(1, 1000)]
+    reports = pa.RecordBatch.from_pydict({"received_us": times, "lon": [t / 2 for t in range(1000)], "_part": pa.array([t % 2 for t in range(1000)], "int32")})
+    (packed,) = fleet._pack(iter([reports]))
+    assert packed["_part"].to_pylist() == [0] * 8 + [1] * 8
+    received = np.frombuffer(b"".join(packed["received_us"].to_pylist()), "i8").tolist()
+    assert received == [np.iinfo("i8").min, *range(2, 1000, 2), *range(1, 1000, 2)]
+    assert np.frombuffer(b"".join(packed["lon"].to_pylist()), "f8").tolist() == [t / 2 for t in [*range(0, 1000, 2), *range(1, 1000, 2)]]
