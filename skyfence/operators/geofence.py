@@ -84,12 +84,18 @@ def _broadcast_checked(cells: DataFrame, row_limit: int) -> tuple[DataFrame, lis
     return (cells, list(GRIDS_DEG)) if found.rows > row_limit else (F.broadcast(cells), sorted(found.grids) or list(GRIDS_DEG[:1]))
 
 
+def _cell_key(cell_deg: Column, lat_cell: Column, lon_cell: Column) -> Column:
+    """A cell as one whole number, by which Spark looks up zones several times faster than by three columns."""
+    grid = F.coalesce(*(F.when(cell_deg == deg, F.lit(i)) for i, deg in enumerate(GRIDS_DEG))).cast("long")
+    return F.shiftleft(lat_cell, 22).bitwiseOR(F.shiftleft(lon_cell.bitwiseAND(F.lit((1 << 20) - 1)), 2)).bitwiseOR(grid)
+
+
 def _with_cells(rows: DataFrame, location: str, grids: list[float]) -> DataFrame:
     """Each row with the cell of its position on each grid, as a row of its own."""
     lat, lon = F.col(f"{location}.lat"), F.col(f"{location}.lon")
-    cells = [[g.alias("cell_deg"), _cell(lat, g).alias("lat_cell"), _cell(lon, g).alias("lon_cell")] for g in map(F.lit, grids)]
+    cells = [_cell_key(g, _cell(lat, g), _cell(lon, g)) for g in map(F.lit, grids)]
     # Zones of like size share a grid, and then rows need not be multiplied.
-    return rows.select("*", *cells[0]) if len(cells) == 1 else rows.select("*", F.inline(F.array(*(F.struct(*c) for c in cells))))
+    return rows.withColumn("_cell", cells[0] if len(cells) == 1 else F.explode(F.array(*cells)))
 
 
 def near_zones(
@@ -102,10 +108,10 @@ def near_zones(
     while the zone cells are few enough to broadcast. A row meets only zones that
     equal it in the columns ``same``.
     """
-    cell = ["cell_deg", "lat_cell", "lon_cell"]
-    cells = zone_cells(zones).select(*cell, *same, F.struct(*zones.columns).alias("zone"))
+    key = _cell_key(F.col("cell_deg"), F.col("lat_cell"), F.col("lon_cell")).alias("_cell")
+    cells = zone_cells(zones).select("cell_deg", key, *same, F.struct(*zones.columns).alias("zone"))
     cells, grids = _broadcast_checked(cells, broadcast_row_limit)
-    return _with_cells(rows, position, grids).join(cells, [*cell, *same]).drop(*cell)
+    return _with_cells(rows, position, grids).join(cells.drop("cell_deg"), ["_cell", *same]).drop("_cell")
 
 
 def zone_distance_m(position: str = "drone_location", zone: str = "zone") -> Column:

@@ -143,3 +143,10 @@ def test_reports_are_not_multiplied_when_zones_share_a_grid(spark, capsys):
     near.explain()
     assert "inline(" not in capsys.readouterr().out
     assert "Buckingham Palace" in [r.zone.location_name for r in near.collect()]
+
+
+def test_cells_of_all_grids_have_keys_of_their_own(spark):
+    places = [(lat, lon) for lat in (-90.0, -0.01, 0.0, 33.3, 90.0) for lon in (-180.0, -0.01, 0.0, 77.7, 180.0)]
+    cells = [(deg, math.floor(lat / deg), math.floor(lon / deg)) for deg in geofence.GRIDS_DEG for lat, lon in places]
+    rows = spark.createDataFrame(cells, "deg double, lat long, lon long").distinct()
+    assert rows.select(geofence._cell_key(*map(F.col, rows.columns))).distinct().count() == rows.count() == len(set(cells))
