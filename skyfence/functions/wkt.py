@@ -25,15 +25,16 @@ def wkt_lat(wkt: Column) -> Column:
     return F.when(wkt.rlike(POINT_WKT_PATTERN), F.regexp_extract(wkt, POINT_WKT_PATTERN, 2)).try_cast("double")
 
 
-def format_coordinate(x: Column) -> Column:
-    text = x.cast("string")
+def format_coordinate(x: Column, text: Column | None = None) -> Column:
+    """``text`` may name a column that holds the number's own text already."""
+    text = x.cast("string") if text is None else text
     # A number's own text is the same unless it has an exponent or more than 12 decimals, and is far cheaper.
     plain = (F.length(text) <= 14) & F.abs(x).between(0.001, 1000.0)
     return F.when(plain, text).otherwise(F.call_function("format_number", x, F.lit(COORDINATE_FORMAT)))
 
 
-def point_to_wkt(pt: Column) -> Column:
+def point_to_wkt(pt: Column, lon_text: Column | None = None, lat_text: Column | None = None) -> Column:
     """``POINT (lon lat)`` text of a point struct."""
     return F.concat(
-        F.lit("POINT ("), format_coordinate(pt["lon"]), F.lit(" "), format_coordinate(pt["lat"]), F.lit(")")
+        F.lit("POINT ("), format_coordinate(pt["lon"], lon_text), F.lit(" "), format_coordinate(pt["lat"], lat_text), F.lit(")")
     )

@@ -21,34 +21,48 @@ def quoted(c: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
+def _plain(c: Column) -> Column:
+    """A value without quotes of its own, such as a number, in quotes."""
+    return F.concat(F.lit('"'), c.cast("string"), F.lit('"'))
+
+
+def _point_text() -> Column:
+    return point_to_wkt(F.col("drone_location"), F.col("_lon"), F.col("_lat"))
+
+
+def _with_coordinate_texts(rows: DataFrame) -> DataFrame:
+    """Coordinates as text in columns of their own, or Spark writes each out for every time that its text is used."""
+    return rows.withColumns({"_lon": F.col("drone_location.lon").cast("string"), "_lat": F.col("drone_location.lat").cast("string")})
+
+
 def _optional(c: Column) -> Column:
     return F.when(c.isNull(), F.lit("")).otherwise(quoted(c))
 
 
 def incursion_lines(incursions: DataFrame) -> DataFrame:
     """Six fields per alert; the point is the zone's centre. The drone's own position is not written."""
-    return incursions.select(
+    return _with_coordinate_texts(incursions).select(
         F.concat_ws(
             ",",
-            quoted(F.col("drone_id")),
-            quoted(utc_text("event_timestamp")),
-            quoted(point_to_wkt(F.col("drone_location"))),
-            quoted(F.col("drone_speed_mps")),
+            _plain(F.col("drone_id")),
+            _plain(utc_text("event_timestamp")),
+            _plain(_point_text()),
+            _plain(F.col("drone_speed_mps")),
             quoted(F.col("location_name")),
-            quoted(F.col("distance_from_metres")),
+            _plain(F.col("distance_from_metres")),
         ).alias("line")
     )
 
 
 def location_lines(locations: DataFrame) -> DataFrame:
     """Five fields per location row (missing drones, archived rows)."""
-    return locations.select(
+    return _with_coordinate_texts(locations).select(
         F.concat_ws(
             ",",
-            quoted(F.col("drone_id")),
-            quoted(utc_text("event_timestamp")),
-            quoted(point_to_wkt(F.col("drone_location"))),
-            quoted(F.col("drone_speed_mps")),
+            _plain(F.col("drone_id")),
+            _plain(utc_text("event_timestamp")),
+            _plain(_point_text()),
+            _plain(F.col("drone_speed_mps")),
             _optional(F.col("location_is_stale")),
         ).alias("line")
     )
